@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,13 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
     Stream checkpoints, saved models and lineage cuts live below it, so that they survive the loss of
-    any executor. A session without one is a configuration error on a cluster.
+    any executor. A cluster session without one is a configuration error. A ``local`` session (tests, a
+    single machine) without one gets a fresh folder of its own, registered as the context's checkpoint dir.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitchline-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
