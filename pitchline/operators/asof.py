@@ -6,29 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def snapshot_at(events: DataFrame, replies: DataFrame, payload: list[str]) -> DataFrame:
+def snapshot_at(events: DataFrame, replies: DataFrame, payload: list[str], carry: list[str] | None = None) -> DataFrame:
     """For each ``(id, commence_time)``, the reply for that event with the latest ``snapshot_ts`` at or
     before ``commence_time``; among equal timestamps the smallest ``payload_seq``.
 
     ``replies`` has ``payload_seq, event_id, snapshot_ts`` and the ``payload`` columns to carry. Events
     with no candidate keep one row with nulls. A chosen snapshot without quotes is still chosen.
+    ``carry`` names further event columns to pass through (one row per event id), so callers need not
+    join the result back to the rows they came from.
 
     Replies are first reduced to one per (event, snapshot time) by partial aggregation, which bounds the
     rows of an event that was polled again and again (repeats of one snapshot are identical); the range
     condition then runs as a residual of an equi-join on the event id.
     """
+    carry = [c for c in (carry or []) if c not in ("id", "commence_time")]
     per_snapshot = (
         replies.filter(F.col("snapshot_ts").isNotNull() & F.col("event_id").isNotNull())
         .groupBy("event_id", "snapshot_ts")
         .agg(F.min_by(F.struct("payload_seq", *payload), "payload_seq").alias("r"))
     )
-    targets = events.select("id", "commence_time").filter(F.col("commence_time").isNotNull())
+    targets = events.select("id", "commence_time", *carry).filter(F.col("commence_time").isNotNull())
     cond = (targets["id"] == per_snapshot["event_id"]) & (per_snapshot["snapshot_ts"] <= targets["commence_time"])
     joined = targets.join(per_snapshot, cond, "left")
     order = F.struct(F.col("snapshot_ts"), -F.col("r.payload_seq"))
+    kept = [F.any_value(F.struct(*carry)).alias("e")] if carry else []
     chosen = (joined.groupBy("id", "commence_time")
-              .agg(F.max_by(F.struct(F.col("snapshot_ts"), F.col("r")), order).alias("c")))
+              .agg(F.max_by(F.struct(F.col("snapshot_ts"), F.col("r")), order).alias("c"), *kept))
     return chosen.select(
-        "id", "commence_time", F.col("c.snapshot_ts").alias("snapshot_ts"),
+        "id", "commence_time", *[F.col(f"e.{c}").alias(c) for c in carry],
+        F.col("c.snapshot_ts").alias("snapshot_ts"),
         F.col("c.r.payload_seq").alias("payload_seq"), *[F.col(f"c.r.{p}").alias(p) for p in payload],
     )

@@ -11,15 +11,20 @@ QUOTE_COLUMNS = ["TotalRunsLine", "TotalOverOdds", "TotalUnderOdds", "Sportbook"
 PRICE_COLUMNS = QUOTE_COLUMNS + ["Outcome", "OverPayout", "UnderPayout"]
 
 
-def price_events(current: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add the quote in force at first pitch (left join on ``id``), settle and pay out a 100 stake."""
-    joined = current.join(quotes.select("id", *QUOTE_COLUMNS), "id", "left")
+def settle_quotes(quoted: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that already carry the four quote columns, settled and paid out on a 100 stake."""
     outcome = settle(F.col("TotalRuns"), F.col("TotalRunsLine"))
     over, under = payouts(outcome, F.col("TotalOverOdds"), F.col("TotalUnderOdds"))
-    return joined.select(*current.columns, *QUOTE_COLUMNS, outcome.alias("Outcome"),
+    return quoted.select(*columns, *QUOTE_COLUMNS, outcome.alias("Outcome"),
                          over.alias("OverPayout"), under.alias("UnderPayout"))
 
 
+def price_events(current: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add the quote in force at first pitch (left join on ``id``), settle and pay out a 100 stake."""
+    joined = current.join(quotes.select("id", *QUOTE_COLUMNS), "id", "left")
+    return settle_quotes(joined, current.columns)
+
+
 def all_prices_missing():
     cond = F.lit(True)
     for c in PRICE_COLUMNS:

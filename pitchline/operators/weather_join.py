@@ -29,15 +29,20 @@ def _hour_offsets(start: Column, offsets) -> Column:
         for k, w in offsets]))
 
 
-def weighted_play_weather(games: DataFrame, hours: DataFrame, offsets=PLAY_HOURS) -> DataFrame:
+def weighted_play_weather(games: DataFrame, hours: DataFrame, offsets=PLAY_HOURS,
+                          carry: list[str] | None = None) -> DataFrame:
     """Weighted mean of each variable over the hours of play, per game ``id``.
 
     ``games`` has ``id, Latitude, Longitude, commence_time``; ``hours`` has ``latitude, longitude, hour``
     and the variables. The start is floored to the hour; each variable's mean is renormalised over its
     non-null readings and is null when there are none. Direction is averaged like the others.
+    ``carry`` names game columns passed through (one row per id), so no join back is needed.
     """
+    carry = [c for c in (carry or []) if c != "id"]
     start = F.date_trunc("hour", F.col("commence_time"))
-    expanded = games.select("id", "Latitude", "Longitude", _hour_offsets(start, offsets))
+    games = games.withColumn("_game", F.struct(*[F.col(c) for c in carry])) if carry else games
+    expanded = games.select("id", "Latitude", "Longitude", *(["_game"] if carry else []),
+                            _hour_offsets(start, offsets))
     h = hours.select("latitude", "longitude", "hour", *WEIGHTED_VARIABLES)
     joined = expanded.join(
         h, (expanded["Latitude"] == h["latitude"]) & (expanded["Longitude"] == h["longitude"])
@@ -45,7 +50,10 @@ def weighted_play_weather(games: DataFrame, hours: DataFrame, offsets=PLAY_HOURS
     w = F.col("w")
     aggs = [F.try_divide(F.sum(F.col(v) * w), F.sum(F.when(F.col(v).isNotNull(), w))).alias(out)
             for v, out in WEIGHTED_VARIABLES.items()]
-    return joined.groupBy("id").agg(*aggs)
+    if not carry:
+        return joined.groupBy("id").agg(*aggs)
+    out = joined.groupBy("id").agg(F.any_value("_game").alias("_game"), *aggs)
+    return out.select("id", *[F.col(f"_game.{c}").alias(c) for c in carry], *WEIGHTED_VARIABLES.values())
 
 
 def game_window_weather(games: DataFrame, hours: DataFrame, radius_hours: int = 1) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.wind import classify_wind
 from pitchline.operators.asof import snapshot_at
 from pitchline.operators.matching import match_events_to_games
-from pitchline.operators.pricing import QUOTE_COLUMNS, price_events
+from pitchline.operators.pricing import QUOTE_COLUMNS, settle_quotes
 from pitchline.operators.routing import COHORTS, PRICING_CUTOFF, attach_venues_and_route, cutoff_split
 from pitchline.operators.weather_join import WEIGHTED_VARIABLES, weighted_play_weather
 from pitchline.plans.landed import Landed
@@ -51,13 +51,24 @@ def snapshots_at_first_pitch(landed: Landed, events: DataFrame, fmt: str = "deci
         "id", "commence_time", "snapshot_ts", "payload_seq", *[F.col(f"q.{c}").alias(c) for c in QUOTE_COLUMNS])
 
 
+def quote_rows(landed: Landed, rows: DataFrame, odds_raw: DataFrame | None = None, fmt: str = "decimal") -> DataFrame:
+    """``rows`` (one per event id) with the four quote columns of the snapshot at first pitch added.
+
+    The rows' own columns ride through the as-of aggregation, so the upstream plan runs once.
+    """
+    raw = odds_raw if odds_raw is not None else landed.table("odds_feed")
+    replies = odds_replies(raw, dedupe=False, fmt=fmt).select(
+        "payload_seq", "event_id", "snapshot_ts", first_complete_quote(F.col("books")).alias("q"))
+    snap = snapshot_at(rows, replies, ["q"], carry=rows.columns)
+    return snap.select(*rows.columns, *[F.col(f"q.{c}").alias(c) for c in QUOTE_COLUMNS])
+
+
 def priced_events(landed: Landed, cutoff: dt.datetime = PRICING_CUTOFF, odds_raw: DataFrame | None = None,
                   routed: DataFrame | None = None) -> DataFrame:
     """Current rows of the two cohorts with the line at first pitch, settlement and payouts."""
     routed = routed if routed is not None else routed_events(landed)
     current, _ = cutoff_split(routed.filter(F.col("cohort").isin(*COHORTS)), cutoff)
-    quotes = snapshots_at_first_pitch(landed, current, odds_raw=odds_raw)
-    return price_events(current, quotes)
+    return settle_quotes(quote_rows(landed, current, odds_raw), current.columns)
 
 
 def imperial_hours(landed: Landed) -> DataFrame:
@@ -66,8 +77,7 @@ def imperial_hours(landed: Landed) -> DataFrame:
 
 def attach_game_weather(priced: DataFrame, hours: DataFrame) -> DataFrame:
     """Weighted weather over the hours of play and the wind classified against the park's bearing."""
-    weather = weighted_play_weather(priced.select("id", "Latitude", "Longitude", "commence_time"), hours)
-    joined = priced.join(weather, "id", "left")
+    joined = weighted_play_weather(priced, hours, carry=priced.columns)
     category, vector = classify_wind(F.col("CompassBearing"), F.col("WindDir"), F.col("WindSpeed_mph"))
     return joined.select(*priced.columns, *[F.col(c) for c in list(WEIGHTED_VARIABLES.values())[:8]],
                          category.alias("WindCategory"), vector.alias("WindVector"), F.col("Precipitation"))

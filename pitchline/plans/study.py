@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.betting import american_to_decimal
 from pitchline.operators import reports
 from pitchline.operators.asof import snapshot_at
-from pitchline.operators.pricing import PRICE_COLUMNS, all_prices_missing, backfill_prices, price_events
+from pitchline.operators.pricing import PRICE_COLUMNS, settle_quotes
 from pitchline.plans import enrichment as E
 from pitchline.plans.landed import Landed
 from pitchline.sources.odds import first_market_quote as market_rule
@@ -77,14 +77,23 @@ def price_events_at_first_pitch(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill(landed: Landed, as_of: dt.datetime = BACKFILL_AS_OF) -> tuple[DataFrame, DataFrame]:
     """(stored, repaired): the priced table built from replies fetched before ``as_of``, and the same
-    table with rows whose seven price columns are all null re-priced from every reply."""
+    table with rows whose seven price columns are all null re-priced from every reply.
+
+    The repair is one flow: stored rows keep their old prices in renamed columns while the as-of lookup
+    runs, then each row takes the new prices only if all seven old ones are null.
+    """
     odds = landed.table("odds_feed")
-    routed = E.routed_events(landed)
-    stored = E.priced_events(landed, odds_raw=odds.filter(F.col("fetched_at") < F.lit(as_of)), routed=routed)
+    stored = E.priced_events(landed, odds_raw=odds.filter(F.col("fetched_at") < F.lit(as_of)))
     routed_cols = [c for c in stored.columns if c not in PRICE_COLUMNS]
-    blank = stored.filter(all_prices_missing()).select(*routed_cols)
-    repriced = price_events(blank, E.snapshots_at_first_pitch(landed, blank, odds_raw=odds))
-    return stored, backfill_prices(stored, repriced)
+    old = stored.select(*routed_cols, *[F.col(c).alias(f"_old_{c}") for c in PRICE_COLUMNS])
+    requoted = E.quote_rows(landed, old, odds_raw=odds)
+    repriced = settle_quotes(requoted, old.columns)
+    blank = F.lit(True)
+    for c in PRICE_COLUMNS:
+        blank = blank & F.col(f"_old_{c}").isNull()
+    repaired = repriced.select(*routed_cols, *[
+        F.when(blank, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in PRICE_COLUMNS])
+    return stored, repaired
 
 
 def backfill_missing_odds(spark: SparkSession, root: str) -> DataFrame:
