@@ -86,3 +86,108 @@ def team_name_variants(spark: SparkSession, root: str) -> DataFrame:
     landed = Landed(spark, root)
     return name_variants(events.parse_event_feed(landed.table("event_feed")),
                          schedule.parse_schedule_feed(landed.table("schedule_feed")))
+
+
+# ------------------------------------------------------------------------------------------ reference SQL
+# DuckDB statements of some feed tables over the landed tables registered as views under their names.
+# tests/test_reference_sql.py compares them with the Spark queries.
+
+USABLE_EVENT_REPLIES_SQL = """
+    SELECT DISTINCT ON (payload_seq) payload_seq, sport_key, snapshot_date, body
+    FROM event_feed
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+PARSE_EVENT_FEED_SQL = f"""
+WITH usable AS ({USABLE_EVENT_REPLIES_SQL}),
+elems AS (
+    SELECT payload_seq, snapshot_date,
+           unnest(json_extract(body, '$.data[*]')) AS e,
+           generate_subscripts(json_extract(body, '$.data[*]'), 1) - 1 AS pos
+    FROM usable WHERE json_type(body, '$.data') = 'ARRAY'
+)
+SELECT payload_seq, snapshot_date, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(e, '$.id') AS id, json_extract_string(e, '$.sport_key') AS sport_key,
+       json_extract_string(e, '$.sport_title') AS sport_title,
+       try_strptime(json_extract_string(e, '$.commence_time'), '%Y-%m-%dT%H:%M:%SZ') AS commence_time,
+       json_extract_string(e, '$.home_team') AS home_team, json_extract_string(e, '$.away_team') AS away_team
+FROM elems
+"""
+
+INGEST_EVENT_FEED_SQL = f"""
+SELECT id, arg_min(sport_key, (payload_seq, pos)) AS sport_key,
+       arg_min(sport_title, (payload_seq, pos)) AS sport_title,
+       arg_min(commence_time, (payload_seq, pos)) AS commence_time,
+       arg_min(home_team, (payload_seq, pos)) AS home_team,
+       arg_min(away_team, (payload_seq, pos)) AS away_team
+FROM ({PARSE_EVENT_FEED_SQL}) WHERE id IS NOT NULL GROUP BY id
+"""
+
+MISSING_SNAPSHOT_DAYS_SQL = f"""
+WITH bounds AS (SELECT min(snapshot_date) AS lo, max(snapshot_date) AS hi FROM event_feed),
+leagues AS (SELECT DISTINCT sport_key FROM event_feed),
+days AS (SELECT sport_key, CAST(d AS DATE) AS snapshot_date
+         FROM leagues, bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)),
+fetched AS (SELECT DISTINCT sport_key, snapshot_date FROM ({USABLE_EVENT_REPLIES_SQL})
+            WHERE json_type(body, '$.data') = 'ARRAY')
+SELECT sport_key, snapshot_date FROM days
+EXCEPT SELECT sport_key, snapshot_date FROM fetched
+"""
+
+CURATED_VENUES_SQL = """
+SELECT StadiumID,
+       arg_max(StadiumName, entry_no) AS StadiumName, arg_max(City, entry_no) AS City,
+       arg_max(State, entry_no) AS State, arg_max(Latitude, entry_no) AS Latitude,
+       arg_max(Longitude, entry_no) AS Longitude, arg_max(FieldInfo, entry_no) AS FieldInfo,
+       arg_max(CompassBearing, entry_no) AS CompassBearing, arg_max(OutdoorOnly, entry_no) AS OutdoorOnly
+FROM ballparks WHERE StadiumID IS NOT NULL GROUP BY StadiumID
+"""
+
+PARSE_VENUE_FEED_SQL = """
+WITH latest AS (
+    SELECT body FROM venue_feed
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.venues') = 'ARRAY'
+    ORDER BY fetched_at DESC, payload_seq DESC LIMIT 1
+), v AS (SELECT unnest(json_extract(body, '$.venues[*]')) AS v FROM latest)
+SELECT CAST(json_extract(v, '$.id') AS INTEGER) AS StadiumID, json_extract_string(v, '$.name') AS StadiumName,
+       json_extract_string(v, '$.location.city') AS City, json_extract_string(v, '$.location.state') AS State,
+       CAST(json_extract(v, '$.location.defaultCoordinates.latitude') AS DOUBLE) AS Latitude,
+       CAST(json_extract(v, '$.location.defaultCoordinates.longitude') AS DOUBLE) AS Longitude,
+       coalesce(json_extract_string(v, '$.fieldInfo.description'), '') AS FieldInfo
+FROM v
+"""
+
+VENUE_DIRECTORY_SQL = f"""
+SELECT StadiumID, coalesce(StadiumName, 'Unknown') AS StadiumName, coalesce(City, 'Unknown') AS City,
+       coalesce(State, 'N/A') AS State
+FROM ({PARSE_VENUE_FEED_SQL}) ORDER BY 2, 1
+"""
+
+DECIMAL_QUOTES_SQL = """
+WITH usable AS (
+    SELECT DISTINCT ON (payload_seq) payload_seq, odds_format, body FROM odds_feed
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.data') = 'OBJECT'
+), b AS (
+    SELECT payload_seq, odds_format, unnest(json_extract(body, '$.data.bookmakers[*]')) AS b,
+           generate_subscripts(json_extract(body, '$.data.bookmakers[*]'), 1) - 1 AS book_pos
+    FROM usable
+), m AS (
+    SELECT payload_seq, odds_format, book_pos, unnest(json_extract(b, '$.markets[*]')) AS m,
+           generate_subscripts(json_extract(b, '$.markets[*]'), 1) - 1 AS market_pos
+    FROM b
+), o AS (
+    SELECT payload_seq, odds_format, book_pos, market_pos, unnest(json_extract(m, '$.outcomes[*]')) AS o,
+           generate_subscripts(json_extract(m, '$.outcomes[*]'), 1) - 1 AS outcome_pos
+    FROM m
+), p AS (
+    SELECT payload_seq, CAST(book_pos AS INTEGER) AS book_pos, CAST(market_pos AS INTEGER) AS market_pos,
+           CAST(outcome_pos AS INTEGER) AS outcome_pos, odds_format,
+           CAST(json_extract(o, '$.price') AS DOUBLE) AS price
+    FROM o WHERE json_extract_string(o, '$.name') IS NOT NULL
+)
+SELECT *, CASE WHEN odds_format = 'decimal' THEN price
+               WHEN odds_format = 'american' AND price > 0 THEN round_even(price / 100 + 1, 2)
+               WHEN odds_format = 'american' AND price < 0 THEN round_even(100 / abs(price) + 1, 2)
+          END AS decimal_price
+FROM p
+"""
