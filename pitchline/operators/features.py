@@ -45,13 +45,15 @@ def _hash_order(df: DataFrame, key: str, seed: int) -> DataFrame:
     })
 
 
-def take_first_by_hash(df: DataFrame, key: str, quotas: dict[tuple, int], group_cols: Sequence[str] = (),
+def take_first_by_hash(df: DataFrame, key: str, quotas, group_cols: Sequence[str] = (),
                        seed: int = 42, flag: str = "_take") -> DataFrame:
-    """Flag, in each group, the ``quotas[group]`` rows that come first in a seeded hash order of ``key``.
+    """Flag, in each group, the first rows of a seeded hash order of ``key``.
 
-    Exact counts without a global sort: rows are counted per hash bucket (1,024 buckets per group, a
-    bounded table that reaches the driver), buckets wholly inside the quota are taken, buckets wholly
-    outside are not, and only the one boundary bucket per group is ranked with a window.
+    ``quotas`` maps a group (tuple of group values) to its count, or is a function of the group totals
+    (``{group: rows}``) returning that mapping. Exact counts without a global sort: rows are counted per
+    hash bucket (1,024 buckets per group, a bounded table that reaches the driver; the group totals come
+    from the same pass), buckets wholly inside the quota are taken, buckets wholly outside are not, and
+    only the one boundary bucket per group is ranked with a window.
     """
     ordered = _hash_order(df, key, seed)
     gcols = list(group_cols)
@@ -59,6 +61,8 @@ def take_first_by_hash(df: DataFrame, key: str, quotas: dict[tuple, int], group_
     per_group: dict[tuple, list[tuple[int, int]]] = {}
     for r in counts:
         per_group.setdefault(tuple(r[c] for c in gcols), []).append((r["_bucket"], r["count"]))
+    if callable(quotas):
+        quotas = quotas({g: sum(n for _, n in b) for g, b in per_group.items()})
     decisions = []  # (group..., bucket, mode, need)  mode: 1 take all, 0 take none, 2 boundary
     for g, buckets in per_group.items():
         need = quotas.get(g, 0)
@@ -74,6 +78,7 @@ def take_first_by_hash(df: DataFrame, key: str, quotas: dict[tuple, int], group_
     spark = df.sparkSession
     schema_parts = [f"`{c}` {dict(df.dtypes)[c]}" for c in gcols] + ["_bucket int", "_mode int", "_need long"]
     plan = spark.createDataFrame(decisions, ", ".join(schema_parts))
+    # The plan has at most 1,024 rows per group: a proven bound for the broadcast.
     joined = ordered.join(F.broadcast(plan), [*gcols, "_bucket"], "left")
     rank = F.row_number().over(Window.partitionBy(*gcols, "_bucket").orderBy("_low", key))
     boundary = (joined.filter(F.col("_mode") == 2)
@@ -82,10 +87,15 @@ def take_first_by_hash(df: DataFrame, key: str, quotas: dict[tuple, int], group_
     return boundary.unionByName(rest).drop("_bucket", "_low", "_mode", "_need")
 
 
+def test_rows(share: float, n: int) -> int:
+    """``ceil(share * n)``, robust to binary rounding (0.2 * 15 is 3.0000000000000004)."""
+    return math.ceil(round(share * n, 9))
+
+
 def train_test_split(df: DataFrame, key: str = "id", test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """``split`` = 'test' for exactly ``ceil(test_share * n)`` rows chosen by a seeded hash of ``key``."""
-    n = df.count()
-    flagged = take_first_by_hash(df, key, {(): math.ceil(round(test_share * n, 9))}, seed=seed)
+    flagged = take_first_by_hash(df, key, lambda totals: {g: test_rows(test_share, n) for g, n in totals.items()},
+                                 seed=seed)
     return flagged.withColumn("split", F.when(F.col("_take"), "test").otherwise("train")).drop("_take")
 
 
@@ -95,7 +105,7 @@ def stratified_quotas(counts: dict[tuple, dict[int, int]], test_share: float) ->
     quotas = {}
     for group, by_label in counts.items():
         n = sum(by_label.values())
-        total = math.ceil(round(test_share * n, 9))
+        total = test_rows(test_share, n)
         exact = {lab: total * c / n for lab, c in by_label.items()}
         base = {lab: math.floor(v) for lab, v in exact.items()}
         left = total - sum(base.values())
@@ -110,11 +120,13 @@ def stratified_split(df: DataFrame, group_cols: Sequence[str], label: str, key:
                      test_share: float = 0.1, seed: int = 42) -> DataFrame:
     """Per group, ``ceil(test_share * n)`` test rows shared between labels by their proportions."""
     gcols = list(group_cols)
-    rows = df.groupBy(*gcols, label).count().collect()
-    counts: dict[tuple, dict[int, int]] = {}
-    for r in rows:
-        counts.setdefault(tuple(r[c] for c in gcols), {})[r[label]] = r["count"]
-    quotas = stratified_quotas(counts, test_share)
+
+    def quotas(totals: dict[tuple, int]) -> dict[tuple, int]:
+        counts: dict[tuple, dict[int, int]] = {}
+        for g, n in totals.items():
+            counts.setdefault(g[:-1], {})[g[-1]] = n
+        return stratified_quotas(counts, test_share)
+
     flagged = take_first_by_hash(df, key, quotas, [*gcols, label], seed=seed)
     return flagged.withColumn("split", F.when(F.col("_take"), "test").otherwise("train")).drop("_take")
 

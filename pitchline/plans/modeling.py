@@ -7,7 +7,6 @@ Each public function takes ``(spark, root)``. Models are saved below the session
 from __future__ import annotations
 
 import hashlib
-import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +69,12 @@ def category_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded 80/20 split of the final rows with exactly ceil(0.2 n) test rows."""
-    return FT.train_test_split(final_rows(spark, root).select("id")).select("id", "split")
+    return FT.train_test_split(cut_lineage(final_rows(spark, root).select("id"))).select("id", "split")
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded per-cohort 90/10 split of settled rows keeping the Over and Under shares."""
-    rows = FT.model_mode(E.final_table(Landed(spark, root))).select("id", "cohort", "label")
+    rows = cut_lineage(FT.model_mode(E.final_table(Landed(spark, root))).select("id", "cohort", "label"))
     return FT.stratified_split(rows, ["cohort"], "label", test_share=0.1).select("id", "cohort", "label", "split")
 
 
@@ -88,8 +87,8 @@ def regression_tables(final: DataFrame, keep_leaky: bool = False) -> tuple[DataF
     ``Differential`` contains the target, so it is left out unless ``keep_leaky``.
     """
     numeric = FT.REGRESSION_NUMERIC + (["Differential"] if keep_leaky else [])
-    rows = FT.regression_features(final)
-    split = FT.train_test_split(rows, test_share=0.2)
+    rows = cut_lineage(FT.regression_features(final))
+    split = cut_lineage(FT.train_test_split(rows, test_share=0.2))
     train = split.filter(F.col("split") == "train")
     medians = FT.fit_medians(train, numeric)
     stats = FT.fit_scaler(train, medians)
@@ -111,7 +110,7 @@ def normalized_dataset(spark: SparkSession, root: str) -> DataFrame:
     final = final_rows(spark, root)
     numeric = FT.REGRESSION_NUMERIC + ["Differential", "TotalRunsLine", "TotalOverOdds", "TotalUnderOdds",
                                        "OverPayout", "UnderPayout", "TotalRuns"]
-    rows = FT.regression_features(final)
+    rows = cut_lineage(FT.regression_features(final))
     medians = FT.fit_medians(rows, numeric)
     stats = FT.fit_scaler(rows, medians)
     cats = FT.REGRESSION_CATEGORIES + ["Sportbook"]
@@ -138,7 +137,7 @@ def classifier_tables(final: DataFrame, cohort: str, levels=None, medians=None):
 
 def classifier_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Both cohorts' classifier rows; indicators absent from a cohort are 0."""
-    final = FT.model_mode(E.final_table(Landed(spark, root)))
+    final = cut_lineage(FT.model_mode(E.final_table(Landed(spark, root))))
     parts = []
     for cohort in ("Main", "IndoorExtras"):
         table, _, _, _ = classifier_tables(final, cohort)
@@ -255,7 +254,8 @@ def fit_network(spark: SparkSession, root: str):
     table, feats = regression_tables(final_rows(spark, root))
     data = cut_lineage(_network_inputs(table, feats).select("id", "split", "x", "y", "TotalRunsLine"))
     train = data.filter((F.col("split") == "train") & F.col("y").isNotNull())
-    held = FT.take_first_by_hash(train, "id", {(): math.ceil(round(0.2 * train.count(), 9))}, seed=7, flag="val")
+    held = FT.take_first_by_hash(train, "id", lambda totals: {g: FT.test_rows(0.2, n) for g, n in totals.items()},
+                                 seed=7, flag="val")
     val, fit = held.filter(F.col("val")), held.filter(~F.col("val"))
     best, history = models.train_network(fit, val, len(feats))
     base = model_dir(spark, root, "regressor")
