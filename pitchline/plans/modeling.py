@@ -312,4 +312,4 @@ def duplicate_feature_audit(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_pair_details(spark: SparkSession, root: str) -> DataFrame:
     """The shared feature values of each duplicate group, one line per feature column."""
     table, feats = regression_tables(final_rows(spark, root))
-    return audit.duplicate_details(audit.duplicate_members(table, feats), feats)
+    return audit.duplicate_details(audit.duplicate_groups(table, feats), feats)

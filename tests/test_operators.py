@@ -140,6 +140,9 @@ def test_duplicate_audit_counts_pairs_without_listing_them(spark):
     df = spark.createDataFrame([("train", "a", 1.0, None), ("train", "b", 1.0, None), ("test", "c", 1.0, None),
                                 ("test", "d", 2.0, 1.0)], "split string, id string, f1 double, f2 double")
     members = audit.duplicate_members(df, ["f1", "f2"])
-    assert members.count() == 3
-    pairs = audit.duplicate_pair_counts(members).first()
+    assert sorted(r.id for r in members.collect()) == ["a", "b", "c"]
+    groups = audit.duplicate_groups(df, ["f1", "f2"])
+    pairs = audit.duplicate_pair_counts(groups).first()
     assert (pairs.pairs, pairs.cross_pairs, pairs.train_pairs) == (3, 2, 1)
+    details = audit.duplicate_details(groups, ["f1", "f2"]).collect()
+    assert sorted((r.feature, r.value) for r in details) == [("f1", "1.0"), ("f2", None)]
