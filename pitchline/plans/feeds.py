@@ -115,11 +115,11 @@ FROM elems
 """
 
 INGEST_EVENT_FEED_SQL = f"""
-SELECT id, arg_min(sport_key, (payload_seq, pos)) AS sport_key,
-       arg_min(sport_title, (payload_seq, pos)) AS sport_title,
-       arg_min(commence_time, (payload_seq, pos)) AS commence_time,
-       arg_min(home_team, (payload_seq, pos)) AS home_team,
-       arg_min(away_team, (payload_seq, pos)) AS away_team
+SELECT id, arg_min_null(sport_key, (payload_seq, pos)) AS sport_key,
+       arg_min_null(sport_title, (payload_seq, pos)) AS sport_title,
+       arg_min_null(commence_time, (payload_seq, pos)) AS commence_time,
+       arg_min_null(home_team, (payload_seq, pos)) AS home_team,
+       arg_min_null(away_team, (payload_seq, pos)) AS away_team
 FROM ({PARSE_EVENT_FEED_SQL}) WHERE id IS NOT NULL GROUP BY id
 """
 
@@ -136,10 +136,10 @@ EXCEPT SELECT sport_key, snapshot_date FROM fetched
 
 CURATED_VENUES_SQL = """
 SELECT StadiumID,
-       arg_max(StadiumName, entry_no) AS StadiumName, arg_max(City, entry_no) AS City,
-       arg_max(State, entry_no) AS State, arg_max(Latitude, entry_no) AS Latitude,
-       arg_max(Longitude, entry_no) AS Longitude, arg_max(FieldInfo, entry_no) AS FieldInfo,
-       arg_max(CompassBearing, entry_no) AS CompassBearing, arg_max(OutdoorOnly, entry_no) AS OutdoorOnly
+       arg_max_null(StadiumName, entry_no) AS StadiumName, arg_max_null(City, entry_no) AS City,
+       arg_max_null(State, entry_no) AS State, arg_max_null(Latitude, entry_no) AS Latitude,
+       arg_max_null(Longitude, entry_no) AS Longitude, arg_max_null(FieldInfo, entry_no) AS FieldInfo,
+       arg_max_null(CompassBearing, entry_no) AS CompassBearing, arg_max_null(OutdoorOnly, entry_no) AS OutdoorOnly
 FROM ballparks WHERE StadiumID IS NOT NULL GROUP BY StadiumID
 """
 

@@ -162,3 +162,74 @@ def weather_reports(spark: SparkSession, root: str) -> DataFrame:
     rows = reports.with_report_labels(_report_rows(spark, root))
     labelled = reports.with_temperature_quartile(rows, reports.temperature_quartile_edges(rows))
     return reports.grouped_weather_stats(labelled)
+
+
+# ------------------------------------------------------------------------------------------ reference SQL
+# DuckDB statements of the snapshot at first pitch and its first complete quote, over the landed tables
+# registered as views under their names. tests/test_reference_sql.py compares them with the Spark queries.
+
+from pitchline.plans.feeds import INGEST_EVENT_FEED_SQL  # noqa: E402
+
+_CHOSEN_SNAPSHOT_SQL = f"""
+WITH ev AS ({INGEST_EVENT_FEED_SQL}),
+rep AS (
+    SELECT DISTINCT ON (payload_seq) payload_seq, event_id, body,
+           try_strptime(json_extract_string(body, '$.timestamp'), '%Y-%m-%dT%H:%M:%SZ') AS snapshot_ts
+    FROM odds_feed
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.data') = 'OBJECT'
+      AND odds_format = 'decimal'
+),
+cand AS (
+    SELECT e.id, e.commence_time, r.snapshot_ts, r.payload_seq, r.body,
+           row_number() OVER (PARTITION BY e.id ORDER BY r.snapshot_ts DESC NULLS LAST, r.payload_seq) AS rn
+    FROM ev e LEFT JOIN rep r ON r.event_id = e.id AND r.snapshot_ts <= e.commence_time
+    WHERE e.commence_time IS NOT NULL
+)
+SELECT id, commence_time, snapshot_ts, payload_seq, body FROM cand WHERE rn = 1
+"""
+
+ODDS_SNAPSHOT_AT_FIRST_PITCH_SQL = f"""
+SELECT id, commence_time, snapshot_ts, payload_seq FROM ({_CHOSEN_SNAPSHOT_SQL})
+"""
+
+FIRST_COMPLETE_QUOTE_SQL = f"""
+WITH chosen AS ({_CHOSEN_SNAPSHOT_SQL}),
+b AS (
+    SELECT id, unnest(json_extract(body, '$.data.bookmakers[*]')) AS b,
+           generate_subscripts(json_extract(body, '$.data.bookmakers[*]'), 1) AS book_pos
+    FROM chosen WHERE body IS NOT NULL
+),
+m AS (
+    SELECT id, book_pos, json_extract_string(b, '$.key') AS book, unnest(json_extract(b, '$.markets[*]')) AS m,
+           generate_subscripts(json_extract(b, '$.markets[*]'), 1) AS market_pos
+    FROM b
+),
+o AS (
+    SELECT id, book_pos, market_pos, book, json_extract_string(m, '$.key') AS market_key,
+           unnest(json_extract(m, '$.outcomes[*]')) AS o,
+           generate_subscripts(json_extract(m, '$.outcomes[*]'), 1) AS outcome_pos
+    FROM m
+),
+flat AS (
+    SELECT id, book_pos, market_pos, outcome_pos, book, market_key, json_extract_string(o, '$.name') AS name,
+           CAST(json_extract(o, '$.price') AS DOUBLE) AS price, CAST(json_extract(o, '$.point') AS DOUBLE) AS point
+    FROM o
+),
+complete AS (
+    SELECT id, book_pos, market_pos, any_value(book) AS book,
+           arg_min_null(point, outcome_pos) FILTER (WHERE name = 'Over') AS line,
+           arg_min_null(price, outcome_pos) FILTER (WHERE name = 'Over') AS over_price,
+           arg_min_null(price, outcome_pos) FILTER (WHERE name = 'Under') AS under_price
+    FROM flat WHERE market_key = 'totals'
+    GROUP BY id, book_pos, market_pos
+    HAVING count(*) FILTER (WHERE name = 'Over') > 0 AND count(*) FILTER (WHERE name = 'Under') > 0
+),
+first AS (
+    SELECT id, arg_min_null(line, (book_pos, market_pos)) AS line,
+           arg_min_null(over_price, (book_pos, market_pos)) AS o,
+           arg_min_null(under_price, (book_pos, market_pos)) AS u, arg_min_null(book, (book_pos, market_pos)) AS book
+    FROM complete GROUP BY id
+)
+SELECT c.id, f.line AS TotalRunsLine, f.o AS TotalOverOdds, f.u AS TotalUnderOdds, f.book AS Sportbook
+FROM chosen c LEFT JOIN first f USING (id)
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from pitchline.plans import feeds
+from pitchline.plans import feeds, study
 
 CASES = {
     "parse_event_feed": (feeds.parse_event_feed, feeds.PARSE_EVENT_FEED_SQL),
@@ -18,6 +18,8 @@ CASES = {
     "parse_venue_feed": (feeds.parse_venue_feed, feeds.PARSE_VENUE_FEED_SQL),
     "venue_directory": (feeds.venue_directory, feeds.VENUE_DIRECTORY_SQL),
     "decimal_quotes": (feeds.decimal_quotes, feeds.DECIMAL_QUOTES_SQL),
+    "odds_snapshot_at_first_pitch": (study.odds_snapshot_at_first_pitch, study.ODDS_SNAPSHOT_AT_FIRST_PITCH_SQL),
+    "first_complete_quote": (study.first_complete_quote, study.FIRST_COMPLETE_QUOTE_SQL),
 }
 
 
