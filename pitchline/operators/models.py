@@ -87,7 +87,7 @@ def _gradients(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> tuple
     err = acts[-1][:, 0] - y
     loss = float(np.mean(err ** 2))
     grad = (2.0 / len(y)) * err[:, None]
-    grads: list[np.ndarray] = [None] * len(weights)  # type: ignore[list-item]
+    grads: list[np.ndarray] = [np.zeros(0)] * len(weights)
     for k in reversed(range(n_layers)):
         grads[2 * k] = acts[k].T @ grad
         grads[2 * k + 1] = grad.sum(axis=0)

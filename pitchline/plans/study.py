@@ -13,6 +13,7 @@ from pitchline.operators import reports
 from pitchline.operators.asof import snapshot_at
 from pitchline.operators.pricing import PRICE_COLUMNS, settle_quotes
 from pitchline.plans import enrichment as E
+from pitchline.plans.feeds import INGEST_EVENT_FEED_SQL
 from pitchline.plans.landed import Landed
 from pitchline.sources.odds import first_market_quote as market_rule
 from pitchline.sources.odds import first_over_quote as over_rule
@@ -168,7 +169,6 @@ def weather_reports(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB statements of the snapshot at first pitch and its first complete quote, over the landed tables
 # registered as views under their names. tests/test_reference_sql.py compares them with the Spark queries.
 
-from pitchline.plans.feeds import INGEST_EVENT_FEED_SQL  # noqa: E402
 
 _CHOSEN_SNAPSHOT_SQL = f"""
 WITH ev AS ({INGEST_EVENT_FEED_SQL}),
