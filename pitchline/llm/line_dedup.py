@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.common import stored
+from pitchline.llm.common import BROADCAST_ROWS, stored
 
 #: log2 of the sketch size; the relative standard error is 1.04 / sqrt(2^12) = 1.6%.
 _SKETCH_BITS = 12
@@ -50,13 +50,14 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5
     common = boilerplate_lines(hashed.where("site is not null").select(F.explode("lines").alias("line"), "site"), min_sites)
     found = stored(hashed.select("key", F.explode("lines").alias("line")).join(common, "line")
                    .groupBy("key").agg(F.collect_set("line").alias("common")), "line-matches")
+    if (found.agg(F.sum(F.size("common"))).first()[0] or 0) <= BROADCAST_ROWS:
+        found = F.broadcast(found)
     kept = F.filter(split, lambda line: (F.trim(line) == "") | ~F.array_contains(F.col("common"), _line_hash(line)))
     cleaned = F.when(F.col("common").isNotNull(), F.array_join(kept, "\n"))
     enough = F.length("cleaned") >= (1 - most_share) * F.length("text")
     count = F.when(F.col("text").isNull() | (F.col("text") == ""), 0)
     out = (docs.withColumn("_key", F.xxhash64("text")).join(found, F.col("_key") == F.col("key"), "left")
            .withColumn("cleaned", cleaned).withColumn("text_now", F.when(enough, F.col("cleaned")).otherwise(F.col("text"))))
-    lines_of = lambda text: F.size(F.split(text, "\n", -1))
     return out.select(*[F.col("text_now").alias("text") if c == "text" else F.col(f"`{c}`") for c in held],
-                      count.otherwise(lines_of(F.col("text"))).cast("long").alias("n_lines"),
+                      count.otherwise(F.size(split)).cast("long").alias("n_lines"),
                       F.when(enough, F.size(split) - F.size(kept)).otherwise(0).cast("long").alias("n_removed"))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm.common import stored
+from pitchline.llm.common import broadcast_if_small, stored
 
 #: How the vocabulary's own tokeniser cuts text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -142,3 +142,18 @@ def judge(docs: DataFrame, vocabulary: str, width: float = 5.0, min_docs: int =
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & ~F.coalesce(outside, F.lit(False)))
             .select(*[F.col(f"`{c}`") for c in held], *added))
+
+
+def drop_rejected(docs: DataFrame, vocabulary: str, width: float = 5.0, min_docs: int = 30) -> DataFrame:
+    """Documents that ``judge`` keeps, with their input columns.
+
+    The verdict depends on text and language alone, so it is applied by their hash and no text is stored.
+    """
+    key = F.xxhash64("text", "lang")
+    judged = judge(docs.withColumn("_key", key), vocabulary, width, min_docs, keep=["_key", "lang"])
+    rejected = stored(judged.where(~F.col("kept")).select("_key").distinct(), "rejected-texts")
+    return docs.withColumn("_key", key).join(broadcast_if_small(rejected), "_key", "left_anti").select(*_quoted(docs))
+
+
+def _quoted(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]

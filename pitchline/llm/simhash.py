@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.common import stored
+from pitchline.llm.common import broadcast_if_small, stored
 from pitchline.llm.components import components
 
 #: Reference fingerprints: hashes of the numbers 0 to 15.
@@ -126,17 +126,6 @@ def near_groups(prints: DataFrame, radius: int = 3) -> DataFrame:
     return components(stored(dealt.mapInPandas(_link_partition(radius), "a long, b long"), "simhash-links"))
 
 
-def _grouped(docs: DataFrame, shingle: int, radius: int, held: list[str]) -> DataFrame:
-    """``held`` columns of documents with fingerprint, component_id and the fingerprint that stands for the group."""
-    hashed = stored(docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*held, "doc_id"])],
-                                fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
-    prints = stored(hashed.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("least")), "simhash-prints")
-    grouped = stored(prints.join(near_groups(prints, radius), F.col("fp") == F.col("node"), "left")
-                     .select("fp", "least", F.coalesce("root", "fp").alias("group")), "simhash-groups")
-    named = grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group")
-    return hashed.join(stored(named.select("fp", "group", "component_id"), "simhash-names"), F.col("fingerprint") == F.col("fp"))
-
-
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, keep: list[str] | None = None) -> DataFrame:
     """Add ``fingerprint`` (long) and ``component_id`` to documents (doc_id, text).
 
@@ -146,16 +135,32 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, ke
     like the added ones are replaced.
     """
     held = [c for c in (keep or docs.columns) if c not in ("fingerprint", "component_id")]
-    return _grouped(docs, shingle, radius, held).select(*[F.col(f"`{c}`") for c in held], "fingerprint", "component_id")
+    hashed = stored(docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*held, "doc_id"])],
+                                fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
+    prints = stored(hashed.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("least")), "simhash-prints")
+    grouped = stored(prints.join(near_groups(prints, radius), F.col("fp") == F.col("node"), "left")
+                     .select("fp", "least", F.coalesce("root", "fp").alias("group")), "simhash-groups")
+    named = grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group")
+    return (hashed.join(stored(named.select("fp", "component_id"), "simhash-names"), F.col("fingerprint") == F.col("fp"))
+            .select(*[F.col(f"`{c}`") for c in held], "fingerprint", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """Documents without near duplicates: of each group the one with the smallest id stays, with its input columns.
 
-    If several rows of a group have that id, or none has an id, any one of them stays.
+    Repeated rows of that document count as one, and one of them stays. Documents without an id form groups among
+    themselves only if no document of their group has an id; then one of each text stays.
     """
-    inner = [f"_{i}" for i in range(len(docs.columns))]
-    renamed = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, inner)])
-    chosen = (_grouped(renamed, shingle, radius, inner).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .dropDuplicates(["group"]))
-    return chosen.select(*[F.col(n).alias(c) for c, n in zip(docs.columns, inner)])
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    grouped = group_near_duplicates(keyed, shingle, radius, keep=["doc_id", "key"])
+    # Few columns decide, so texts are neither stored nor shuffled unless the deciding table is large.
+    chosen = stored(grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "key")
+                    .agg(F.count(F.lit(1)).alias("rows")), "chosen-documents")
+    columns = [F.col(f"d.`{c}`") for c in docs.columns]
+    on = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & F.xxhash64("d.text").eqNullSafe(F.col("c.key"))
+    kept = docs.alias("d").join(broadcast_if_small(chosen.where("rows = 1")).alias("c"), on).select(*columns)
+    repeated = chosen.where("rows > 1")
+    if repeated.isEmpty():
+        return kept
+    again = docs.alias("d").join(broadcast_if_small(repeated).alias("c"), on)
+    return kept.unionByName(again.dropDuplicates(["key"]).select(*columns))
