@@ -12,7 +12,7 @@ from pitchline.llm.queries import vocabulary_path
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that read like prose of their language."""
-    return quality_rules.judge(docs, vocabulary_path()).where("kept").select(docs.columns)
+    return quality_rules.drop_rejected(docs, vocabulary_path())
 
 
 def lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
