@@ -139,14 +139,14 @@ def fit_medians(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy
     if not cols:
         return {}
     def med(c: str) -> Column:
-        x = F.col(c).cast("double")
+        x = F.col(f"`{c}`").cast("double")
         return F.median(x) if exact else F.percentile_approx(x, 0.5, accuracy).cast("double")
     row = df.agg(*[med(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     return {c: (float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0) for i, c in enumerate(cols)}
 
 
 def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:
-    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(m)) for c, m in medians.items()})
+    return df.withColumns({c: F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(m)) for c, m in medians.items()})
 
 
 def fit_scaler(df: DataFrame, medians: dict[str, float]) -> dict[str, tuple[float, float]]:
@@ -156,7 +156,7 @@ def fit_scaler(df: DataFrame, medians: dict[str, float]) -> dict[str, tuple[floa
         return {}
     filled = impute(df, medians)
     row = filled.agg(*[x for i, c in enumerate(cols) for x in (
-        F.avg(c).alias(f"a{i}"), F.stddev_pop(c).alias(f"s{i}"))]).first()
+        F.avg(f"`{c}`").alias(f"a{i}"), F.stddev_pop(f"`{c}`").alias(f"s{i}"))]).first()
     return {c: (float(row[f"a{i}"] or 0.0), float(row[f"s{i}"] or 0.0)) for i, c in enumerate(cols)}
 
 

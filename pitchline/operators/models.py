@@ -31,15 +31,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def train_forest(train: DataFrame, features: Sequence[str], label: str = "label", num_trees: int = 100,
                  seed: int = 42, max_depth: int = 12) -> PipelineModel:
     """Random forest of ``num_trees`` trees with sqrt feature sampling, as a fitted pipeline."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[f"f{i}" for i in range(len(features))], outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=num_trees, seed=seed,
                                     featureSubsetStrategy="sqrt", maxDepth=max_depth, probabilityCol="probability")
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    return Pipeline(stages=[assembler, forest]).fit(_numbered(train, features))
 
 
-def forest_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
+def _numbered(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features as f0, f1, ...: their own names may hold dots (a park, a bookmaker), which stages cannot read."""
+    return df.withColumns({f"f{i}": F.col(f"`{name}`") for i, name in enumerate(features)})
+
+
+def forest_probability(model: PipelineModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Input rows plus ``p``, the predicted probability of the positive class."""
-    scored = model.transform(df)
+    scored = model.transform(_numbered(df, features)).drop(*[f"f{i}" for i in range(len(features))])
     return scored.withColumn("p", vector_to_array("probability")[1]).drop("features", "rawPrediction",
                                                                           "probability", "prediction")
 

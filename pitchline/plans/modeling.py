@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +120,9 @@ def normalized_dataset(spark: SparkSession, root: str) -> DataFrame:
     return FT.one_hot(prepared.select("id", *numeric, *cats), levels)
 
 
+COHORTS = ("Main", "IndoorExtras")
+
+
 def classifier_tables(final: DataFrame, cohort: str, levels=None, medians=None):
     """One cohort's classifier rows: ``id, label`` and features (wind components, drop-first indicators,
     median fill). Levels and medians are fitted here unless given (scoring reuses the saved ones)."""
@@ -143,7 +147,8 @@ def classifier_dataset(spark: SparkSession, root: str) -> DataFrame:
         table, _, _, _ = classifier_tables(final, cohort)
         parts.append(table.withColumn("cohort", F.lit(cohort)))
     out = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    return out.fillna(0, subset=[c for c in out.columns if c not in ("id", "label", "cohort")])
+    return out.select(*[F.col(f"`{c}`") if c in ("id", "label", "cohort") else F.coalesce(F.col(f"`{c}`"), F.lit(0)).alias(c)
+                        for c in out.columns])
 
 
 # ---------------------------------------------------------------------------------------- forest
@@ -171,8 +176,8 @@ def fit_forests(spark: SparkSession, root: str) -> DataFrame:
         counts = train.groupBy("label").count().collect()
         n1 = sum(r["count"] for r in counts if r["label"] == 1)
         majority = 1 if n1 > n_train - n1 else 0
-        scored_train = models.forest_probability(model, train).withColumn("actual", F.col("label"))
-        scored_test = models.forest_probability(model, test).withColumn("actual", F.col("label"))
+        scored_train = models.forest_probability(model, train, feats).withColumn("actual", F.col("label"))
+        scored_test = models.forest_probability(model, test, feats).withColumn("actual", F.col("label"))
         acc = lambda d: d.agg(F.avg(((F.col("p") > 0.5).cast("int") == F.col("actual")).cast("double"))).first()[0]
         test_stats = scored_test.agg(
             F.avg(F.pow(F.col("p") - F.col("actual"), 2)).alias("brier"),
@@ -201,22 +206,29 @@ def load_forest(spark: SparkSession, root: str, cohort: str):
     return model, feats, medians, levels
 
 
-def _ensure_forests(spark: SparkSession, root: str) -> None:
+def _has_forest(spark: SparkSession, root: str, cohort: str) -> bool:
+    """Whether a cohort's forest is saved. Any other fault than a missing path is raised."""
     try:
-        spark.read.parquet(f"{model_dir(spark, root, 'forest')}/Main/meta").schema
-    except Exception:
+        spark.read.parquet(f"{model_dir(spark, root, 'forest')}/{cohort}/meta")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def _ensure_forests(spark: SparkSession, root: str) -> list[str]:
+    """Cohorts with a saved forest, after training them if none has one."""
+    if not any(_has_forest(spark, root, cohort) for cohort in COHORTS):
         fit_forests(spark, root).collect()
+    return [cohort for cohort in COHORTS if _has_forest(spark, root, cohort)]
 
 
 def forest_feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Every classifier feature of each cohort's saved forest with its importance and rank."""
-    _ensure_forests(spark, root)
     rows = []
-    for cohort in ("Main", "IndoorExtras"):
-        try:
-            model, feats, _, _ = load_forest(spark, root, cohort)
-        except Exception:
-            continue
+    for cohort in _ensure_forests(spark, root):
+        model, feats, _, _ = load_forest(spark, root, cohort)
         ranked = sorted(models.importance_table(model, feats), key=lambda t: (-t[1], t[0]))
         rows += [(cohort, f, imp, k + 1) for k, (f, imp) in enumerate(ranked)]
     return spark.createDataFrame(rows, "cohort string, feature string, importance double, rank int")
@@ -224,17 +236,18 @@ def forest_feature_importances(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_upcoming_games(spark: SparkSession, root: str) -> DataFrame:
     """Unsettled final rows scored by their cohort's saved forest: Pick and P_Over."""
-    _ensure_forests(spark, root)
+    saved = _ensure_forests(spark, root)
     final = E.final_table(Landed(spark, root)).filter(F.col("Outcome").isNull())
     parts = []
-    for cohort in ("Main", "IndoorExtras"):
-        try:
-            model, feats, medians, levels = load_forest(spark, root, cohort)
-        except Exception:
+    for cohort in COHORTS:
+        if cohort not in saved:
+            if not final.filter(F.col("cohort") == cohort).isEmpty():
+                raise ValueError(f"no forest is saved for the {cohort} games to score")
             continue
+        model, feats, medians, levels = load_forest(spark, root, cohort)
         table, _, _, _ = classifier_tables(final, cohort, levels=levels, medians=medians)
         aligned = table.select("id", *[F.col(f"`{f}`") if f in table.columns else F.lit(0.0).alias(f) for f in feats])
-        scored = models.forest_probability(model, aligned)
+        scored = models.forest_probability(model, aligned, feats)
         parts.append(scored.select("id", F.lit(cohort).alias("cohort"),
                                    F.when(F.col("p") > 0.5, "Over").otherwise("Under").alias("Pick"),
                                    F.col("p").alias("P_Over")))

@@ -159,10 +159,14 @@ def stats_by_temperature_quartile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The four one-key weather reports in one grouping-sets pass, as one long table."""
+    """All six weather reports per cohort as one table; ``report`` names each, columns a report lacks are null."""
     rows = reports.with_report_labels(_report_rows(spark, root))
     labelled = reports.with_temperature_quartile(rows, reports.temperature_quartile_edges(rows))
-    return reports.grouped_weather_stats(labelled)
+    tables = {"correlation": reports.correlation_matrix(rows), "outcome": reports.stats_by_outcome(rows)}
+    out = reports.grouped_weather_stats(labelled)
+    for name, table in tables.items():
+        out = out.unionByName(table.withColumn("report", F.lit(name)), allowMissingColumns=True)
+    return out
 
 
 # ------------------------------------------------------------------------------------------ reference SQL

@@ -73,10 +73,14 @@ GAME = struct(
     ("venue", struct(("id", I), ("name", S))),
     ("status", struct(("abstractGameState", S), ("detailedState", S), ("statusCode", S))),
     ("teams", struct(("home", _SIDE), ("away", _SIDE))),
-    ("linescore", struct(("currentInning", I), ("inningState", S), ("teams", struct(("home", _LINE), ("away", _LINE))))),
-    ("weather", struct(("temp", S), ("condition", S), ("wind", S), ("windSpeed", S), ("windDirection", S))),
-    ("decisions", struct(("winner", _PERSON), ("loser", _PERSON), ("save", _PERSON))),
+    ("linescore", S), ("weather", S), ("decisions", S),
 )
+# Parts of a game that are read as text first, since it matters whether they hold anything at all.
+GAME_PARTS = {
+    "linescore": struct(("currentInning", I), ("inningState", S), ("teams", struct(("home", _LINE), ("away", _LINE)))),
+    "weather": struct(("temp", S), ("condition", S), ("wind", S), ("windSpeed", S), ("windDirection", S)),
+    "decisions": struct(("winner", _PERSON), ("loser", _PERSON), ("save", _PERSON)),
+}
 SCHEDULE_BODY = with_corrupt(struct(
     ("dates", array_of(("date", S), ("games", T.ArrayType(GAME)))),
 ))
@@ -95,7 +99,8 @@ BOXSCORE_BODY = with_corrupt(struct(
 ))
 
 # Hourly variables of the weather service, in output order. ``relativehumidity_2m`` is the older
-# spelling used by metric replies; it fills ``relative_humidity_2m``.
+# spelling used by metric replies; it fills ``relative_humidity_2m``. Readings are declared as text and cast one by
+# one: a single odd entry would otherwise null its whole array.
 WEATHER_VARS = ["temperature_2m", "pressure_msl", "relative_humidity_2m", "dew_point_2m",
                 "apparent_temperature", "wind_speed_10m", "wind_direction_10m", "wind_gusts_10m",
                 "precipitation"]
@@ -103,9 +108,9 @@ WEATHER_BODY = with_corrupt(struct(
     ("utc_offset_seconds", L),
     ("hourly", struct(
         ("time", T.ArrayType(S)),
-        *[(v, T.ArrayType(D)) for v in WEATHER_VARS],
-        ("relativehumidity_2m", T.ArrayType(D)),
-        ("weathercode", T.ArrayType(I)),
+        *[(v, T.ArrayType(S)) for v in WEATHER_VARS],
+        ("relativehumidity_2m", T.ArrayType(S)),
+        ("weathercode", T.ArrayType(S)),
     )),
 ))
 

@@ -52,6 +52,12 @@ def parse_body(body: Column, name: str) -> Column:
     return F.from_json(body, BODY[name], {"columnNameOfCorruptRecord": CORRUPT})
 
 
+def is_json_object(parsed: Column, body: Column) -> Column:
+    """Whether a body is a JSON object. One that parses but holds a value of another type than declared is kept:
+    only that value is null. The second look at the text runs only for replies that did not fit the types."""
+    return parsed.isNotNull() & (parsed[CORRUPT].isNull() | F.json_object_keys(body).isNotNull())
+
+
 def usable_replies(raw: DataFrame, name: str, keep: Iterable[str] = ()) -> DataFrame:
     """Usable replies of one feed as ``payload_seq, *keep, j`` with ``j`` the parsed body.
 
@@ -59,8 +65,9 @@ def usable_replies(raw: DataFrame, name: str, keep: Iterable[str] = ()) -> DataF
     """
     return (
         raw.filter(F.col("http_status") == 200)
-        .select("payload_seq", *keep, parse_body(F.col("body"), name).alias("j"))
-        .filter(F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull())
+        .select("payload_seq", *keep, "body", parse_body(F.col("body"), name).alias("j"))
+        .filter(is_json_object(F.col("j"), F.col("body")))
+        .drop("body")
     )
 
 

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.schemas import CORRUPT, MARKET, OUTCOME
-from pitchline.sources.feeds import parse_body
+from pitchline.schemas import MARKET, OUTCOME
+from pitchline.sources.feeds import is_json_object, parse_body
 
 # The element each feed's reply must carry, and whether it must be an array (else an object).
 EXPECTED = {
@@ -29,7 +29,7 @@ def _odds_reasons(j: Column) -> Column:
 
     def has(m, name):
         return F.exists(F.coalesce(m["outcomes"], F.array().cast(f"array<{OUTCOME.simpleString()}>")),
-                        lambda o: o["name"] == name)
+                        lambda o: F.coalesce(o["name"] == name, F.lit(False)))
 
     return (F.when(F.coalesce(F.size(books), F.lit(0)) <= 0, "no_bookmakers")
             .when(F.size(totals) == 0, "no_totals")
@@ -41,8 +41,7 @@ def reject_reason(raw: DataFrame, feed: str) -> DataFrame:
 
     Reasons, first match wins: 'http_error', 'null_body', 'bad_json' (not a JSON object), 'no_data' (the
     expected element is absent or of the wrong kind) and, for odds, 'no_bookmakers', 'no_totals',
-    'incomplete_totals'. A body that is valid JSON but does not fit the declared types counts as 'no_data';
-    the JSON validity test runs only on such rows.
+    'incomplete_totals'. A value of another type than declared is null and rejects nothing else of its reply.
     """
     path, _ = EXPECTED[feed]
     j = F.col("j")
@@ -51,8 +50,8 @@ def reject_reason(raw: DataFrame, feed: str) -> DataFrame:
         element = element[part]
     reason = (F.when(F.col("http_status") != 200, "http_error")
               .when(F.col("body").isNull(), "null_body")
-              .when((j.isNull() | j[CORRUPT].isNotNull()) & F.json_object_keys("body").isNull(), "bad_json")
-              .when(j.isNull() | j[CORRUPT].isNotNull() | element.isNull(), "no_data"))
+              .when(~is_json_object(j, F.col("body")), "bad_json")
+              .when(element.isNull(), "no_data"))
     if feed == "odds_feed":
         reason = F.coalesce(reason, _odds_reasons(j))
     parsed = raw.select("payload_seq", "http_status", "body", parse_body(F.col("body"), feed).alias("j"))
@@ -85,7 +84,7 @@ def missing_snapshot_days(raw: DataFrame, start: dt.date | None = None, end: dt.
     days = (raw.select("sport_key").distinct()
             .select("sport_key", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("snapshot_date")))
     fetched = (raw.filter(F.col("http_status") == 200)
-               .select("sport_key", "snapshot_date", parse_body(F.col("body"), "event_feed").alias("j"))
-               .filter(F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull() & F.col("j.data").isNotNull())
+               .select("sport_key", "snapshot_date", "body", parse_body(F.col("body"), "event_feed").alias("j"))
+               .filter(is_json_object(F.col("j"), F.col("body")) & F.col("j.data").isNotNull())
                .select("sport_key", "snapshot_date"))
     return days.join(fetched, ["sport_key", "snapshot_date"], "left_anti")

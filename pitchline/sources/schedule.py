@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.functions.text import normalize_name, utc_instant
+from pitchline.schemas import GAME_PARTS
 from pitchline.sources.feeds import distinct_replies, usable_replies
 
 
@@ -77,9 +78,9 @@ def select_games(parsed_schedule: DataFrame, seasons=None, venue_ids=None, game_
         "home_team", "away_team", "home_score", "away_score")
 
 
-def _present(obj: Column, fields: list[str]) -> Column:
-    """True when a parsed object exists and has at least one of its known fields."""
-    return obj.isNotNull() & F.greatest(*[obj[f].isNotNull() for f in fields])
+def _part(game: Column, name: str) -> tuple[Column, Column]:
+    """A part of a game, and whether it is an object that holds anything."""
+    return F.from_json(game[name], GAME_PARTS[name]), F.coalesce(F.size(F.json_object_keys(game[name])) > 0, F.lit(False))
 
 
 def game_details(raw: DataFrame) -> DataFrame:
@@ -98,16 +99,13 @@ def game_details(raw: DataFrame) -> DataFrame:
     def text(c: Column) -> Column:
         return F.coalesce(c, F.lit(""))
 
-    ls = game["linescore"]
-    ls_on = _present(ls, ["currentInning", "inningState", "teams"])
+    ls, ls_on = _part(game, "linescore")
 
     def ls_count(side: str, field: str) -> Column:
         return F.when(ls_on, F.coalesce(ls["teams"][side][field], F.lit(0)))
 
-    wx = game["weather"]
-    wx_on = _present(wx, ["temp", "condition", "wind", "windSpeed", "windDirection"])
-    dec = game["decisions"]
-    dec_on = _present(dec, ["winner", "loser", "save"])
+    wx, wx_on = _part(game, "weather")
+    dec, dec_on = _part(game, "decisions")
 
     def pitcher(role: str, label: str) -> list[Column]:
         return [F.when(dec_on, text(dec[role]["fullName"])).alias(label),

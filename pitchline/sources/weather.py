@@ -31,6 +31,8 @@ def weather_readings(raw: DataFrame) -> DataFrame:
     values["relative_humidity_2m"] = F.get(
         F.coalesce(F.col("h")["relative_humidity_2m"], F.col("h")["relativehumidity_2m"]), i)
     values["weathercode"] = F.get(F.col("h")["weathercode"], i)
+    values = {name: value.try_cast("double") for name, value in values.items()}
+    values["weathercode"] = values["weathercode"].cast("int")
     local = wall_clock_hour(F.col("t"))
     return exploded.select(
         "latitude", "longitude", "units",

@@ -49,11 +49,12 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, fmt: str = "decima
     previous = spark.read.parquet(p["clock"]).agg(F.max("clock")).first()[0]
     batch_clock = batch.agg(F.max("fetched_at")).first()[0]
     clock = max([c for c in (previous, batch_clock) if c is not None], default=None)
-    if clock is not None and clock != previous:
-        spark.createDataFrame([(batch_id, clock)], CLOCK_SCHEMA).write.mode("append").parquet(p["clock"])
     touched = (odds_raw.select(F.col("event_id").alias("id"))
                .unionByName(parse_event_feed(events_raw, dedupe=False).select("id")))
     emit(spark, root, batch_id, touched, previous, clock)
+    # Last, so that a batch repeated after a stop still sees which starts it has to emit.
+    if clock is not None and clock != previous:
+        spark.createDataFrame([(batch_id, clock)], CLOCK_SCHEMA).write.mode("append").parquet(p["clock"])
 
 
 def emit(spark: SparkSession, root: str, batch_id: int, touched: DataFrame | None, previous, clock) -> None:
@@ -92,7 +93,8 @@ def line_stream(spark: SparkSession, event_source: str, odds_source: str, root:
     if flush:
         last = spark.read.parquet(p["emitted"]).agg(F.max("batch_id")).first()[0]
         far = spark.read.parquet(p["events"]).agg(F.max("commence_time")).first()[0]
-        emit(spark, root, (last or 0) + 1, None, None, far)
+        # Under the last batch's number, so that rows of any later batch replace these.
+        emit(spark, root, last or 0, None, None, far)
 
 
 def current_lines(spark: SparkSession, root: str) -> DataFrame:

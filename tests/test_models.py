@@ -32,8 +32,15 @@ def test_forest_importances_and_reload(spark, tmp_path):
     assert math.isclose(sum(imps.values()), 1.0, abs_tol=1e-9) and imps["a"] > imps["b"]
     path = str(tmp_path / "forest")
     model.write().overwrite().save(path)
-    first = [r.p for r in models.forest_probability(model, df).collect()]
-    again = [r.p for r in models.forest_probability(PipelineModel.load(path), df).collect()]
+    first = [r.p for r in models.forest_probability(model, df, ["a", "b"]).collect()]
+    again = [r.p for r in models.forest_probability(PipelineModel.load(path), df, ["a", "b"]).collect()]
     assert first == again
     acc = sum((p > 0.5) == (r[2] == 1) for p, r in zip(first, rows)) / len(rows)
     assert acc > 0.9
+
+
+def test_forest_reads_names_with_dots(spark):
+    df = spark.createDataFrame([(float(i % 2), float(i % 2), 1.0) for i in range(40)], ["label", "Park_St. X", "wind"])
+    model = models.train_forest(df, ["Park_St. X", "wind"], num_trees=3)
+    scored = models.forest_probability(model, df, ["Park_St. X", "wind"])
+    assert scored.columns == [*df.columns, "p"] and all((r.p > 0.5) == (r.label == 1) for r in scored.collect())
