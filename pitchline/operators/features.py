@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.calendar import cyclic_calendar
 from pitchline.functions.weather import precip_flag
 from pitchline.functions.wind import bearing_xy, wind_components
+from pitchline.operators.quantiles import exact_quantiles
 
 WEATHER_FEATURES = ["Temp_F", "Pressure_msl", "RelHumidity", "DewPoint", "ApparentTemp", "WindGusts_mph",
                     "WindVector", "Precipitation"]
@@ -133,16 +134,27 @@ def stratified_split(df: DataFrame, group_cols: Sequence[str], label: str, key:
 
 # ------------------------------------------------------------------------------------------ fitted statistics
 
-def fit_medians(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10000) -> dict[str, float]:
-    """Median of each column over non-null values (mean of the two middle values when even); 0 when a
-    column is null everywhere. ``exact=False`` uses ``percentile_approx`` for high-cardinality data."""
+def stacked(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row (feature, value: double) per row and column."""
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("double").alias("value")) for c in cols])))
+
+
+def medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(feature, median): exact median of each column over non-null values, the mean of the two middle values when
+    even; 0 for a column that is null everywhere."""
+    found = exact_quantiles(stacked(df, cols), "feature", "value", [0.5])
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    seen = stacked(df.limit(1), cols).select("feature").distinct()  # an empty table has no features
+    return (names.join(seen, "feature", "left_semi").join(found, "feature", "left")
+            .select("feature", F.coalesce("quantile", F.lit(0.0)).alias("median")))
+
+
+def fit_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
+    """``medians`` as a mapping; 0 for every column of an empty table."""
     if not cols:
         return {}
-    def med(c: str) -> Column:
-        x = F.col(f"`{c}`").cast("double")
-        return F.median(x) if exact else F.percentile_approx(x, 0.5, accuracy).cast("double")
-    row = df.agg(*[med(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    return {c: (float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0) for i, c in enumerate(cols)}
+    return dict.fromkeys(cols, 0.0) | {r["feature"]: r["median"] for r in medians(df, cols).collect()}
 
 
 def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:

@@ -19,12 +19,12 @@ from pitchline.operators.routing import COHORTS, PRICING_CUTOFF, cutoff_split
 from pitchline.plans import enrichment as E
 from pitchline.plans.landed import Landed
 from pitchline.plans.venue_report import game_log, price_finished_games
-from pitchline.plans.modeling import cut_lineage
 from pitchline.sources.events import EVENT_COLUMNS, merge_events, parse_event_feed
 from pitchline.sources.feeds import FEEDS
 from pitchline.sources.rejects import reject_counts
 from pitchline.sources.schedule import game_details
 from pitchline.sources.venues import parse_venue_feed
+from pitchline.session import cut_lineage
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

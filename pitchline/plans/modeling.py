@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchline.operators import audit, features as FT, metrics, models
 from pitchline.plans import enrichment as E
 from pitchline.plans.landed import Landed
-from pitchline.session import checkpoint_root
+from pitchline.session import checkpoint_root, cut_lineage
 
 
 def model_dir(spark: SparkSession, root: str, name: str) -> str:
@@ -24,41 +24,27 @@ def model_dir(spark: SparkSession, root: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/models/{name}/{key}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
-    return df.checkpoint(eager=True)
-
-
 def final_rows(spark: SparkSession, root: str) -> DataFrame:
     return FT.combine_cohorts(E.final_table(Landed(spark, root)))
 
 
-def _stacked(df: DataFrame, cols) -> DataFrame:
-    return df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])))
-
-
 # ---------------------------------------------------------------------------------------- fitted statistics
 
 def feature_medians(spark: SparkSession, root: str) -> DataFrame:
     """Exact median per weather feature over both cohorts; 0 for a feature null everywhere."""
-    return (_stacked(final_rows(spark, root), FT.WEATHER_FEATURES).groupBy("feature")
-            .agg(F.coalesce(F.median("value"), F.lit(0.0)).alias("median")))
+    return FT.medians(cut_lineage(final_rows(spark, root).select(*FT.WEATHER_FEATURES)), FT.WEATHER_FEATURES)
 
 
 def approx_feature_medians(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate medians (rank error about 1/accuracy) for data too large for exact ones."""
-    return (_stacked(final_rows(spark, root), FT.WEATHER_FEATURES).groupBy("feature")
+    return (FT.stacked(final_rows(spark, root), FT.WEATHER_FEATURES).groupBy("feature")
             .agg(F.coalesce(F.percentile_approx("value", 0.5, accuracy), F.lit(0.0)).alias("median")))
 
 
 def feature_scaling_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population std per weather feature after filling nulls with the feature's median."""
-    stacked = _stacked(final_rows(spark, root), FT.WEATHER_FEATURES)
-    medians = stacked.groupBy("feature").agg(F.coalesce(F.median("value"), F.lit(0.0)).alias("median"))
+    rows = cut_lineage(final_rows(spark, root).select(*FT.WEATHER_FEATURES))
+    stacked, medians = FT.stacked(rows, FT.WEATHER_FEATURES), FT.medians(rows, FT.WEATHER_FEATURES)
     filled = stacked.join(F.broadcast(medians), "feature").withColumn("v", F.coalesce("value", "median"))
     return filled.groupBy("feature").agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("std_pop"))
 

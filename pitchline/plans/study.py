@@ -15,6 +15,7 @@ from pitchline.operators.pricing import PRICE_COLUMNS, settle_quotes
 from pitchline.plans import enrichment as E
 from pitchline.plans.feeds import INGEST_EVENT_FEED_SQL
 from pitchline.plans.landed import Landed
+from pitchline.session import cut_lineage
 from pitchline.sources.odds import first_market_quote as market_rule
 from pitchline.sources.odds import first_over_quote as over_rule
 from pitchline.sources.odds import odds_replies
@@ -154,13 +155,13 @@ def approx_temperature_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def stats_by_temperature_quartile(spark: SparkSession, root: str) -> DataFrame:
     """Over rate and line miss per temperature quartile and cohort, empty quartiles kept."""
-    rows = _report_rows(spark, root)
+    rows = cut_lineage(_report_rows(spark, root))
     return reports.stats_by_temperature_quartile(rows, reports.temperature_quartile_edges(rows))
 
 
 def weather_reports(spark: SparkSession, root: str) -> DataFrame:
     """All six weather reports per cohort as one table; ``report`` names each, columns a report lacks are null."""
-    rows = reports.with_report_labels(_report_rows(spark, root))
+    rows = cut_lineage(reports.with_report_labels(_report_rows(spark, root)))
     labelled = reports.with_temperature_quartile(rows, reports.temperature_quartile_edges(rows))
     tables = {"correlation": reports.correlation_matrix(rows), "outcome": reports.stats_by_outcome(rows)}
     out = reports.grouped_weather_stats(labelled)
