@@ -1,22 +1,19 @@
 """Finds benchmark items in documents, whole or lightly edited.
 
-A document is compared with an item through windows of the item's own length. Windows get a SimHash of their words;
-blocks of the fingerprint find every item within the radius, and the word shingles decide. A window is fingerprinted
-only where it shares a shingle with an item of its length, without which it could not pass the last test.
+A document is compared with an item through windows of the item's own length, cut off where the document ends. Windows
+lie where a shingle of the document meets the same shingle of an item. A window as similar as wanted holds most of the
+item's shingles, hence at least one of its rarest few: these find the pairs to compare, and none is lost.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.llm.common import broadcast_if_small, stored
 
-#: 128 bits in 16 blocks: fingerprints that differ in 15 bits or fewer agree in a block at least.
-RADIUS, BLOCKS = 15, 16
-_SEEDS = (1, 2)
+#: Keeps rounding from raising a least count of shingles by one.
+_ROUNDING = 1e-9
 
 
 def word_hashes(text: Column) -> Column:
@@ -32,48 +29,6 @@ def shingles(words: Column, size: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
 
 
-def _lane_counts(words: Column, seed: int) -> list[Column]:
-    """How many of the words' hashes (for ``seed``) have each bit set, in 16 longs.
-
-    The counts of four bits lie in the 16-bit lanes of one long, so a window may have up to 65,535 words.
-    """
-    hashes = F.transform(words, lambda w: F.xxhash64(w, F.lit(seed)))
-
-    def count(bit: int) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.shiftrightunsigned(h, bit)
-                           .bitwiseAND(F.lit(0x0001000100010001)))
-
-    return [count(bit) for bit in range(16)]
-
-
-def _majority(words: Column) -> Column:
-    """The long whose bits are set where the counts ``c0`` to ``c15`` exceed half the words."""
-    bits = []
-    for bit in range(16):
-        for lane in range(4):
-            value = 1 << (16 * lane + bit)
-            ones = F.shiftrightunsigned(F.col(f"c{bit}"), 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            bits.append(F.when(2 * ones > F.size(words), F.lit(value - (1 << 64) if value >> 63 else value)).otherwise(0)
-                        .cast("long"))
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-
-def with_fingerprint(windows: DataFrame) -> DataFrame:
-    """Add ``f1`` and ``f2``, the 128-bit SimHash of ``words`` (array of hashes)."""
-    for seed in _SEEDS:
-        counts = {f"c{bit}": count for bit, count in enumerate(_lane_counts(F.col("words"), seed))}
-        windows = windows.withColumns(counts).withColumn(f"f{seed}", _majority(F.col("words"))).drop(*counts)
-    return windows
-
-
-def _blocks() -> Column:
-    """The 16 bytes of a fingerprint with their place."""
-    each = BLOCKS // len(_SEEDS)
-    return F.array(*[F.struct(F.lit(each * n + i).alias("place"),
-                              F.shiftrightunsigned(F.col(f"f{seed}"), 8 * i).bitwiseAND(F.lit(0xFF)).alias("bits"))
-                     for n, seed in enumerate(_SEEDS) for i in range(each)])
-
-
 def similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of two arrays of shingles, each shingle weighted by how often it occurs."""
     def times(x: Column, values: Column) -> Column:
@@ -83,15 +38,25 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _rarest_shingles(known: DataFrame, parts: Column, least: float) -> DataFrame:
+    """(item, n, hash): so many of each item's rarest shingles that the others are too few for the similarity ``least``."""
+    each = stored(known.select("item", "n", F.explode(parts).alias("hash")), "item-shingles")
+    spread = each.groupBy("hash").agg(F.count("*").alias("times"))
+    ordered = each.join(spread, "hash").groupBy("item", "n").agg(F.array_sort(F.collect_list(F.struct("times", "hash"))).alias("all"))
+    spare = F.size("all") - F.ceil(least * F.size("all") - _ROUNDING).cast("int")
+    return ordered.select("item", "n", F.explode(F.array_distinct(F.slice("all.hash", 1, spare + 1))).alias("hash"))
+
+
 def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:
     """(text_key, item_id, first_word, n_words, similarity): the best window of each text for each item found in it.
 
     ``docs``: text; ``items``: item_id, text. ``text_key`` is the xxhash64 of the document's text, equal for copies.
     Items with fewer than ``shingle`` words are compared as one shingle. Items without words are found nowhere. Null
-    texts hold nothing. Repeated items are reported once each per id; null ids are kept as null.
+    texts hold nothing. Repeated items are reported once each per id; null ids are kept as null. ``least`` is above 0.
     """
     known = (items.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
-             .withColumn("n", F.size("words")).withColumn("width", F.least("n", F.lit(shingle))))
+             .withColumn("item", F.xxhash64("words")).withColumn("n", F.size("words"))
+             .withColumn("width", F.least("n", F.lit(shingle))))
     known = stored(known, "benchmark-items")
     widths = sorted(row[0] for row in known.select("width").distinct().collect())
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), word_hashes(F.col("text")).alias("all"))
@@ -100,36 +65,39 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, least: float
         own = known.where(F.col("width") == width)
         index = broadcast_if_small(stored(own.select("n", F.posexplode(shingles(F.col("words"), width)).alias("offset", "hash"))
                                           .distinct(), "benchmark-shingles"))
+        start = F.col("place") - F.col("offset")
         hits = (texts.select("text_key", "all", F.posexplode(shingles(F.col("all"), width)).alias("place", "hash"))
-                .join(index, "hash").withColumn("first_word", F.col("place") - F.col("offset"))
-                .where((F.col("first_word") >= 0) & (F.col("first_word") + F.col("n") <= F.size("all")))
-                .select("text_key", "first_word", "n", F.slice("all", F.col("first_word") + 1, F.col("n")).alias("words")))
+                .join(index, "hash").withColumn("first_word", F.greatest(start, F.lit(0)))
+                .withColumn("n_words", F.least(start + F.col("n"), F.size("all")) - F.col("first_word"))
+                # The similarity is at most the ratio of the numbers of shingles.
+                .where(F.col("n_words") - width + 1 >= least * (F.col("n") - width + 1) - _ROUNDING)
+                .select("text_key", "first_word", "n_words", "n", F.lit(width).alias("width"),
+                        F.slice("all", F.col("first_word") + 1, F.col("n_words")).alias("words")))
         windows = hits if windows is None else windows.unionByName(hits)
     if windows is None:
         return docs.sparkSession.createDataFrame([], "text_key long, item_id long, first_word int, n_words int, similarity double")
-    windows = stored(windows.groupBy("text_key", "first_word", "n").agg(F.first("words").alias("words")), "windows")
-    # Equal windows are compared once, however many documents share them.
+    windows = stored(windows.groupBy("text_key", "first_word", "n_words", "n", "width").agg(F.first("words").alias("words")),
+                     "windows")
+
+    def parts(words: str) -> Column:
+        return F.coalesce(*[F.when(F.col("width") == width, shingles(F.col(words), width)) for width in widths])
+
+    # Equal windows are compared once, however many documents share them; so are equal items.
     content = F.xxhash64("words")
-    distinct = windows.groupBy(content.alias("content"), "n").agg(F.first("words").alias("words"))
-    left = stored(with_fingerprint(distinct), "window-prints")
-    right = stored(with_fingerprint(known), "item-prints")
-    blocks = F.explode(_blocks()).alias("block")
-    near = (left.select("content", "n", "f1", "f2", blocks).alias("l")
-            .join(broadcast_if_small(right.select("item_id", "n", "f1", "f2", blocks)).alias("r"), ["n", "block"])
-            .where(F.bit_count(F.col("l.f1").bitwiseXOR(F.col("r.f1"))) + F.bit_count(F.col("l.f2").bitwiseXOR(F.col("r.f2")))
-                   <= RADIUS).select("content", "item_id", "n").distinct())
-    pairs = (near.join(left.select("content", "n", F.col("words").alias("a")), ["content", "n"]).alias("p")
-             .join(broadcast_if_small(right.select("item_id", "n", "width", F.col("words").alias("b"))).alias("i"),
-                   F.col("p.item_id").eqNullSafe(F.col("i.item_id")) & (F.col("p.n") == F.col("i.n"))))
-    alike = F.lit(None).cast("double")
-    for width in widths:
-        alike = F.when(F.col("width") == width, similarity(shingles(F.col("a"), width), shingles(F.col("b"), width))).otherwise(alike)
-    passed = stored(pairs.select("content", "p.n", "p.item_id", alike.alias("similarity")).where(F.col("similarity") >= least),
+    left = stored(windows.groupBy(content.alias("content"), "n", "width").agg(F.first("words").alias("words")), "window-words")
+    right = known.dropDuplicates(["item"])
+    rarest = broadcast_if_small(stored(_rarest_shingles(right, parts("words"), least), "rarest-shingles"))
+    near = (left.select("content", "n", F.explode(F.array_distinct(parts("words"))).alias("hash"))
+            .join(rarest, ["n", "hash"]).select("content", "n", "item").distinct())
+    pairs = (near.join(left.select("content", "n", "width", F.col("words").alias("a")), ["content", "n"])
+             .join(broadcast_if_small(stored(right.select("item", F.col("words").alias("b")), "item-words")), "item"))
+    alike = pairs.select("content", "n", "item", similarity(parts("a"), parts("b")).alias("similarity"))
+    passed = stored(alike.where(F.col("similarity") >= least).join(known.select("item", "item_id"), "item").drop("item"),
                     "benchmark-pairs")
     return (windows.withColumn("content", content).drop("words").join(passed, ["content", "n"])
             .groupBy("text_key", "item_id")
-            .agg(F.max_by(F.struct("first_word", F.col("n").alias("n_words"), "similarity"),
-                          F.struct("similarity", -F.col("first_word"))).alias("best"))
+            .agg(F.max_by(F.struct("first_word", "n_words", "similarity"),
+                          F.struct("similarity", -F.col("first_word"), "n_words")).alias("best"))
             .select("text_key", "item_id", "best.*"))
 
 
