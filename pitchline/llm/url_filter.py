@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.common import broadcast_if_small, stored
 
-#: Words of addresses that carry gambling, drug, adult, loan and advertising pages. Hyphens stand for any separator.
+#: Words of addresses that carry gambling, drug, adult, loan, advertising, spam and link-farm pages. Hyphens stand for
+#: any separator.
 UNWANTED = ["casino", "poker", "slots", "free-bets", "sports-betting", "cheap-pills", "online-pharmacy", "viagra",
-            "cialis", "porn", "xxx", "payday-loans", "ads-track", "adserver", "doubleclick", "popunder", "warez"]
+            "cialis", "porn", "xxx", "payday-loans", "ads-track", "adserver", "doubleclick", "popunder", "warez",
+            "gambling", "roulette", "blackjack", "adult", "porno", "sexcam", "sex-videos", "hentai", "nudes", "escorts",
+            "camgirls", "spam", "link-farm", "linkfarm", "buy-backlinks", "cheap-backlinks"]
 _WORD = "[a-z0-9]+"
 
 
@@ -30,8 +33,8 @@ def path_of(url: Column) -> Column:
 def rule_table(spark: SparkSession, places: Iterable[tuple[str, str]], words: Iterable[str]) -> DataFrame:
     """Rules from ``places`` (verdict, ``host/path``) and unwanted ``words``.
 
-    A place fits its host and all subdomains where the path starts with the rule's. Words fit anywhere as whole words
-    and block. Each rule needs a letter or digit. Places beat words, longer places beat shorter ones.
+    A place fits its host and all subdomains where the path starts with the rule's. Words fit anywhere in the url as
+    whole words and block. Each rule needs a letter or digit. Places beat words, longer places beat shorter ones.
     """
     rows = []
     for verdict, place in places:
@@ -62,23 +65,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add host, path, ``rule`` (the place that decides, or null), ``verdict`` and ``word_rule`` to pages (url).
 
     The longest fitting place decides (of equal length the one last in code points); without one, fitting words block,
-    and all else is allowed. Null urls and urls without ``://`` have an empty host and path and are allowed. Equal
-    addresses are judged once. Columns of the input with the added names are replaced.
+    and all else is allowed. Places look at host and path, words at the whole url. Null urls and urls without ``://``
+    have an empty host and path, so no place fits them. Equal urls are judged once. Columns of the input with the added names are replaced.
     """
     added = ("host", "path", "rule", "verdict", "word_rule")
     url = F.col("url")
     placed = pages.select(*[F.col(f"`{c}`") for c in pages.columns if c not in added], host_of(url).alias("host"),
                           path_of(url).alias("path"))
-    address = F.concat("host", "path")
-    addresses = stored(placed.select(address.alias("address")).distinct(), "url-addresses")
-    words = addresses.select("address", F.explode(F.array_distinct(F.split(F.lower("address"), "[^a-z0-9]+"))).alias("word"))
+    addresses = stored(placed.where("url is not null").select(url.alias("address"), F.concat("host", "path").alias("place"))
+                       .distinct(), "url-addresses")
+    words = addresses.select("address", "place", F.explode(F.array_distinct(F.split(F.lower("address"), "[^a-z0-9]+"))).alias("word"))
     index = broadcast_if_small(stored(_index(rules, words), "url-rules"))
-    fitting = words.join(index, "word").where(F.rlike("address", F.col("pattern")))
+    fitting = words.join(index, "word").where(
+        F.rlike(F.when(F.col("is_place"), F.col("place")).otherwise(F.col("address")), F.col("pattern")))
     order = F.struct(F.length("rule"), F.col("rule"))
     decided = stored(fitting.groupBy("address").agg(
-        F.max_by(F.when(F.col("is_place"), F.struct("rule", "verdict")), F.when(F.col("is_place"), order)).alias("place"),
+        F.max_by(F.when(F.col("is_place"), F.struct("rule", "verdict")), F.when(F.col("is_place"), order)).alias("decides"),
         F.min(F.when(~F.col("is_place"), F.col("rule"))).alias("word_rule")), "url-verdicts")
-    return (placed.join(decided, address == F.col("address"), "left")
-            .select(*[F.col(f"`{c}`") for c in placed.columns], F.col("place.rule").alias("rule"),
-                    F.coalesce("place.verdict", F.when(F.col("word_rule").isNotNull(), "block").otherwise("allow"))
+    return (placed.join(decided, url == F.col("address"), "left")
+            .select(*[F.col(f"`{c}`") for c in placed.columns], F.col("decides.rule").alias("rule"),
+                    F.coalesce("decides.verdict", F.when(F.col("word_rule").isNotNull(), "block").otherwise("allow"))
                     .alias("verdict"), "word_rule"))
