@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.common import BROADCAST_ROWS, stored
+from pitchline.llm.common import BROADCAST_ROWS, broadcast_if_small, stored
 
 #: log2 of the sketch size; the relative standard error is 1.04 / sqrt(2^12) = 1.6%.
 _SKETCH_BITS = 12
@@ -31,12 +31,12 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return stored(spread.where(sure).select("line").unionByName(exact.select("line")), "boilerplate")
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5, most_share: float = 0.5) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
     """Remove lines found on ``min_sites`` or more distinct sites from documents (text, ``site``).
 
-    Lines are compared without blanks at their ends; lines of blanks only stay. A document that would lose more than
-    ``most_share`` of its characters is a copy of others rather than a page with boilerplate: it stays whole, for the
-    removal of near duplicates. Adds ``n_lines`` and ``n_removed`` (long). A null site counts as no site. Null and
+    The lines must also stand in as many distinct texts: copies of one text on many sites make no boilerplate and stay,
+    for the removal of near duplicates. Every other such line goes, even if nothing else is left of a document. Lines
+    are compared without blanks at their ends; lines of blanks only stay. Adds ``n_lines`` and ``n_removed`` (long). A null site counts as no site. Null and
     empty texts stay as they are, with 0 lines. Repeated rows and copies are treated alike. Columns of the input with
     the added names are replaced.
     """
@@ -47,17 +47,18 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5
     hashed = stored(docs.where("text is not null").select(
         F.xxhash64("text").alias("key"), F.col(f"`{site}`").alias("site"),
         F.array_distinct(F.transform(filled, _line_hash)).alias("lines")), "line-hashes")
-    common = boilerplate_lines(hashed.where("site is not null").select(F.explode("lines").alias("line"), "site"), min_sites)
+    lines = hashed.where("site is not null").select(F.explode("lines").alias("line"), "site", "key")
+    common = broadcast_if_small(boilerplate_lines(lines.select("line", "site"), min_sites))
+    common = boilerplate_lines(lines.join(common, "line").select("line", F.col("key").alias("site")), min_sites)
     found = stored(hashed.select("key", F.explode("lines").alias("line")).join(common, "line")
                    .groupBy("key").agg(F.collect_set("line").alias("common")), "line-matches")
     if (found.agg(F.sum(F.size("common"))).first()[0] or 0) <= BROADCAST_ROWS:
         found = F.broadcast(found)
     kept = F.filter(split, lambda line: (F.trim(line) == "") | ~F.array_contains(F.col("common"), _line_hash(line)))
     cleaned = F.when(F.col("common").isNotNull(), F.array_join(kept, "\n"))
-    enough = F.length("cleaned") >= (1 - most_share) * F.length("text")
     count = F.when(F.col("text").isNull() | (F.col("text") == ""), 0)
     out = (docs.withColumn("_key", F.xxhash64("text")).join(found, F.col("_key") == F.col("key"), "left")
-           .withColumn("cleaned", cleaned).withColumn("text_now", F.when(enough, F.col("cleaned")).otherwise(F.col("text"))))
+           .withColumn("text_now", F.coalesce(cleaned, F.col("text"))))
     return out.select(*[F.col("text_now").alias("text") if c == "text" else F.col(f"`{c}`") for c in held],
                       count.otherwise(F.size(split)).cast("long").alias("n_lines"),
-                      F.when(enough, F.size(split) - F.size(kept)).otherwise(0).cast("long").alias("n_removed"))
+                      F.when(F.col("common").isNotNull(), F.size(split) - F.size(kept)).otherwise(0).cast("long").alias("n_removed"))
