@@ -7,21 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm import (compression_classifier, decontamination, license_scan, line_dedup, mixing, personal_data,
-                           quality_rules, simhash, substring_dedup, url_filter)
-from pitchline.llm.common import table
+from pitchline.llm import (alignment, archives, compression_classifier, decontamination, license_scan, line_dedup, mixing,
+                           personal_data, quality_rules, simhash, substring_dedup, url_filter, whitening)
+from pitchline.llm.common import stored, table
+from pitchline.session import scratch_path
 
 #: Places whose pages are wanted or not, whatever their words.
 PLACES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
           ("block", "net/fr/")]
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: The two vocabularies whose tokens are aligned.
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Rows whose id hashes to this remainder of 4 are never learned from.
 HELD_OUT = 2
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The rank file of the multilingual vocabulary in ``folder``, by default that named by TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """A vocabulary file in ``folder``, by default the multilingual one in the folder named by TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +98,38 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def license_findings(spark: SparkSession, root: str) -> DataFrame:
     """Licences named or quoted in each document, with their places."""
     return table(spark, root, "documents").select("doc_id", license_scan.licenses(F.col("text")).alias("licenses"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What the web archives of all pages say about each page once they are read back."""
+    pages = table(spark, root, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").cast("binary").alias("payload"))
+    folder = scratch_path(spark, "archives")
+    records = archives.read_records(archives.write_archives(pages, folder), folder, payload=False)
+    return records.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"), "url")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading components of each embedding at unit variance, a row each, and how exact the whitening is.
+
+    ``deviation`` is null where the exact sum has more digits than a long, which takes millions of vectors.
+    """
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    found = stored(whitening.whiten(vectors.select("vec_id", "embedding"), model).drop("embedding"), "whitened")
+    explained = [float(v / model.trace) for v in model.variances[:8]]
+    error = whitening.identity_error(found, len(explained))
+    rows = found.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "deviation")
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS bigint)").alias("deviation"), "whitened",
+        F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    found = alignment.align(table(spark, root, "documents").select("doc_id", "text"),
+                            vocabulary_path(name=BYTE_LEVEL), vocabulary_path(name=PIECES), keep=["doc_id"])
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
