@@ -7,6 +7,7 @@ where both tokenisers cut. Spark spreads the texts and merges the counts of link
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,31 +17,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.llm.common import stored
+from pitchline.llm.quality_rules import SPLIT_PATTERN
 
 #: Texts are aligned together up to about this many bytes; a longer one is aligned alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _TOKENS = ["_a", "_b", "_a_ends", "_b_ends"]
 
 
 class ByteLevel:
-    """A byte-level BPE from the content of its JSON file, with the bytes of every token."""
+    """A byte-level BPE from the content of its JSON file, with the bytes of every token.
+
+    Its merges are numbered in the order in which they apply, so the ids serve as the ranks of a faster encoder.
+    """
 
     def __init__(self, content: bytes):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(content.decode())
-        self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
         # Such vocabularies write printable Latin-1 bytes as themselves and number the others from U+0100 on.
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         others = [b for b in range(256) if b not in plain]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        tokens = [""] * self.tokenizer.get_vocab_size()
-        for token, i in self.tokenizer.get_vocab().items():
-            tokens[i] = token
-        self.pieces = pa.array([bytes(byte[c] for c in token if c in byte) for token in tokens], pa.binary())
+        file = json.loads(content)
+        special = {token["content"] for token in file["added_tokens"]}
+        ranks = {bytes(byte[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("alignment", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        pieces = [b""] * (max(ranks.values()) + 1)
+        for piece, i in ranks.items():
+            pieces[i] = piece
+        self.pieces = pa.array(pieces, pa.binary())
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.tokenizer.encode(" " + text, add_special_tokens=False).ids for text in texts]
+        return [self.encoding.encode_ordinary(" " + text) for text in texts]
 
 
 class Pieces:

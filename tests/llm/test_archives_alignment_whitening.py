@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -107,6 +108,17 @@ def test_alignment_matches_a_walk_over_the_bytes(spark, vocabularies):
     assert got[0][0] > 0 and got[10][0] > 5000
 
 
+def test_byte_level_ids_are_those_of_the_vocabulary_file(vocabularies):
+    from tokenizers import Tokenizer
+
+    original, rng = Tokenizer.from_file(vocabularies[0]), random.Random(2)
+    original.encode_special_tokens = True
+    tokeniser = alignment.ByteLevel(open(vocabularies[0], "rb").read())
+    for _ in range(300):
+        text = "".join(rng.choice(["<|endoftext|>", "'s", " ", "  ", "\n", "12", "é", "日", *"etaoinshrdlu"]) for _ in range(200))
+        assert tokeniser.encode([text])[0] == original.encode(" " + text, add_special_tokens=False).ids
+
+
 def test_alignment_of_no_documents(spark, vocabularies):
     assert alignment.align(spark.createDataFrame([], "doc_id long, text string"), *vocabularies).collect() == []
 
