@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pitchline.llm.common import stored
 from pitchline.llm.quality_rules import SPLIT_PATTERN
 
-#: Texts are aligned together up to about this many bytes; a longer one is aligned alone.
-CHUNK_BYTES = 1 << 18
+#: Texts are worked on together up to this many bytes or tokens, which bounds memory; a longer one is worked on alone.
+PIECE = 1 << 18
 _TOKENS = ["_a", "_b", "_a_ends", "_b_ends"]
 
 
@@ -136,13 +136,12 @@ def written_groups(batch: pa.RecordBatch) -> pa.Array:
     return pc.binary_join(lists(sizes(batch.column("_a_ends")), pc.binary_join_element_wise(*sides, "|")), ";")
 
 
-def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    held = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    start = 0
-    while start < len(texts):
-        done = held[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(held, done + CHUNK_BYTES, side="right")))
-        yield texts.slice(start, end - start)
+def _pieces(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the weights of each piece add up to at most ``PIECE``, or it is a single row."""
+    held, start = np.cumsum(weights), 0
+    while start < len(weights):
+        end = max(start + 1, int(np.searchsorted(held, held[start] - weights[start] + PIECE, side="right")))
+        yield batch.slice(start, end - start)
         start = end
 
 
@@ -173,18 +172,21 @@ def align(docs: DataFrame, byte_level: str, pieces: str, keep: list[str] | None
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = ByteLevel(files[0].value), Pieces(files[1].value)
         for batch in batches:
-            start = 0
-            for texts in _chunks(batch.column("_text")):
-                held = batch.slice(start, len(texts))
-                start += len(texts)
-                yield pa.RecordBatch.from_arrays([*[held.column(c) for c in names], *align_texts(texts, first, second)],
-                                                 names=[*names, *_TOKENS])
+            length = pc.fill_null(pc.binary_length(batch.column("_text")), 0).to_numpy(zero_copy_only=False)
+            for part in _pieces(batch, length.astype(np.int64)):
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(c) for c in names], *align_texts(part.column("_text"), first, second)],
+                    names=[*names, *_TOKENS])
 
     tokens = stored(docs.select(*[F.col(f"`{c}`") for c in names], F.col("text").alias("_text")).mapInArrow(
         tokenise, _schema(docs, names, ", ".join(f"{c} array<int>" for c in _TOKENS))), "alignment")
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def token_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            yield from _pieces(batch, sizes(batch.column("_a")) + sizes(batch.column("_b")))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in token_pieces(batches):
             yield from links(batch).group_by(["a", "b"]).aggregate([([], "count_all")]).rename_columns(
                 ["a", "b", "n"]).to_batches()
 
@@ -196,7 +198,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str, keep: list[str] | None
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = counts.value
-        for batch in batches:
+        for batch in token_pieces(batches):
             found = links(batch).join(known, ["a", "b"], use_threads=False)
             text, n = found["text"].to_numpy(), found["n"].to_numpy()
             n_best = np.bincount(text[n == found["n_max"].to_numpy()], minlength=batch.num_rows)

@@ -95,7 +95,9 @@ def brute_alignment(texts, vocabularies):
     return rows
 
 
-def test_alignment_matches_a_walk_over_the_bytes(spark, vocabularies):
+@pytest.mark.parametrize("piece", [alignment.PIECE, 60])
+def test_alignment_matches_a_walk_over_the_bytes(spark, vocabularies, monkeypatch, piece):
+    monkeypatch.setattr(alignment, "PIECE", piece)
     texts = ["The cat sat on the mat.", None, "", " ", "  two  spaces\tand\nlines\r\n", "naïve café 日本語 🙂", "the the the cat cat",
              "<|endoftext|> and </s> <s>", "a" * 3000, "ﬁ ligature ½", "word " * 5000, "The cat sat on the mat.", "▁ marked", "x\u0000y"]
     rows = [(i, t, 5) for i, t in enumerate(texts)]
