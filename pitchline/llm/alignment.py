@@ -16,12 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.common import stored
 from pitchline.llm.quality_rules import SPLIT_PATTERN
 
 #: Texts are worked on together up to this many bytes or tokens, which bounds memory; a longer one is worked on alone.
 PIECE = 1 << 18
-_TOKENS = ["_a", "_b", "_a_ends", "_b_ends"]
 
 
 class ByteLevel:
@@ -84,9 +82,9 @@ def ends(tokens: pa.ListArray, pieces: pa.Array, name: str) -> pa.Table:
 
 
 def align_texts(texts: pa.Array, first, second) -> list[pa.Array]:
-    """For each text the tokens of both, and for each the places after which both tokenisers cut.
+    """Tokens of each text by both (counts), its groups as text, and its links, each as one number (see ``link``).
 
-    All four lists are empty for a null or empty text, and where the tokens of either do not spell the text.
+    A null or empty text, and one that the tokens of either do not spell, has no tokens, an empty text and no links.
     """
     usable = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False)
     whole = pc.binary_join_element_wise(pa.scalar(" "), texts.filter(usable), "").cast(pa.binary())
@@ -101,39 +99,26 @@ def align_texts(texts: pa.Array, first, second) -> list[pa.Array]:
     a, b = (pc.filter(found, spelt) for found in tokens)
     cuts = ends(a, first.pieces.take(a.values), "a").join(ends(b, second.pieces.take(b.values), "b"), ["text", "end"],
                                                           join_type="inner", use_threads=False).sort_by("a")
-    text = cuts["text"].to_numpy()
-
-    def spread(counts: np.ndarray, values: pa.Array) -> pa.ListArray:
+    n_cuts, sides, linked = np.bincount(cuts["text"].to_numpy(), minlength=len(rows)), [], []
+    for name, found in (("a", a), ("b", b)):
+        # Every text ends with a cut, so the tokens between two cuts belong to one text.
+        places = cuts[name].to_numpy()
+        sides.append(pc.binary_join(lists(np.diff(places, prepend=-1), found.values.cast(pa.string())), ","))
+        linked.append(found.values.to_numpy()[places].astype(np.int64))
+
+    def spread(counts: np.ndarray) -> np.ndarray:
         every = np.zeros(len(texts), np.int64)
         every[rows] = counts
-        return lists(every, values)
-
-    cut_counts = np.bincount(text, minlength=len(rows))
-    after = [pa.array((cuts[name].to_numpy() + 1 - found.offsets.to_numpy()[text]).astype(np.int32))
-             for name, found in (("a", a), ("b", b))]
-    return [spread(sizes(a), a.values), spread(sizes(b), b.values), *[spread(cut_counts, places) for places in after]]
-
+        return every
 
-def links(batch: pa.RecordBatch) -> pa.Table:
-    """One row per place where both tokenisers cut: the row of its text, and the ids of the tokens that end there."""
-    found = {"text": pc.list_parent_indices(batch.column("_a_ends"))}
-    for name in "ab":
-        tokens, places = batch.column(f"_{name}"), batch.column(f"_{name}_ends")
-        start = np.concatenate([[0], np.cumsum(sizes(tokens))])[found["text"].to_numpy()]
-        found[name] = tokens.flatten().take(pa.array(start + places.flatten().to_numpy() - 1))
-    return pa.table(found)
+    groups = pc.binary_join(lists(spread(n_cuts), pc.binary_join_element_wise(*sides, "|")), ";")
+    return [pa.array(spread(sizes(a))), pa.array(spread(sizes(b))), groups,
+            lists(spread(n_cuts), pa.array(link(*linked)))]
 
 
-def written_groups(batch: pa.RecordBatch) -> pa.Array:
-    """The groups of each text as ``a1,a2|b1;a3|b2,b3``; an empty text without tokens."""
-    sides = []
-    for name in "ab":
-        places = batch.column(f"_{name}_ends")
-        start = np.concatenate([[0], np.cumsum(sizes(batch.column(f"_{name}")))])
-        last = start[pc.list_parent_indices(places).to_numpy()] + places.flatten().to_numpy()
-        ids = batch.column(f"_{name}").flatten().cast(pa.string())
-        sides.append(pc.binary_join(lists(np.diff(last, prepend=0), ids), ","))
-    return pc.binary_join(lists(sizes(batch.column("_a_ends")), pc.binary_join_element_wise(*sides, "|")), ";")
+def link(a, b):
+    """The ids of two tokens that end together as one number."""
+    return (a << 32) + b
 
 
 def _pieces(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -145,29 +130,23 @@ def _pieces(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[pa.RecordBat
         start = end
 
 
-def _schema(docs: DataFrame, names: list[str], added: str) -> str:
-    return ", ".join([f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in names] + [added])
-
-
 def align(docs: DataFrame, byte_level: str, pieces: str, keep: list[str] | None = None) -> DataFrame:
-    """How the tokens of two vocabularies line up in each document (text), with corpus-wide counts of linked pairs.
+    """How the tokens of two vocabularies line up in each document (text).
 
     ``byte_level`` and ``pieces`` are the paths of a byte-level BPE (JSON) and a sentence-piece model; the driver reads
-    them. Both tokenise a space and the text. Adds ``n_a`` and ``n_b`` (tokens), ``groups`` (stretches between places
-    where both cut, as text), ``n_groups``, ``n_links`` (pairs of tokens that end together), ``n_best`` (links that no
-    other partner of their second token beats in the corpus) and ``count_sum`` (the counts of all links together).
+    them. Both tokenise a space and the text. Adds ``n_a`` and ``n_b`` (tokens), ``groups`` (the tokens between places
+    where both cut, as ``a1,a2|b1;a3|b2,b3``) and ``links`` (the pairs of tokens that end together, see ``link``).
 
-    Null and empty texts, and texts that either vocabulary cannot spell, get zeros and no groups. Long texts are aligned
-    whole. Repeated rows count each time; an empty table stays empty. ``keep`` lists the input columns to return, all by
-    default; those with added names are replaced.
+    Null and empty texts, and texts that either vocabulary cannot spell, have no tokens, groups or links. Long texts are
+    aligned whole. Repeated rows are aligned alike; an empty table stays empty. ``keep`` lists the input columns to
+    return, all by default; those with added names are replaced.
     """
-    spark = docs.sparkSession
-    added = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-    names = [c for c in (keep or docs.columns) if c not in [*_TOKENS, "_text", *[f.split()[0] for f in added.split(", ")]]]
+    added = ["n_a", "n_b", "groups", "links"]
+    names = [c for c in (keep or docs.columns) if c not in [*added, "_text"]]
     files = []
     for path in (byte_level, pieces):
         with open(path, "rb") as file:
-            files.append(spark.sparkContext.broadcast(file.read()))
+            files.append(docs.sparkSession.sparkContext.broadcast(file.read()))
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = ByteLevel(files[0].value), Pieces(files[1].value)
@@ -176,38 +155,54 @@ def align(docs: DataFrame, byte_level: str, pieces: str, keep: list[str] | None
             for part in _pieces(batch, length.astype(np.int64)):
                 yield pa.RecordBatch.from_arrays(
                     [*[part.column(c) for c in names], *align_texts(part.column("_text"), first, second)],
-                    names=[*names, *_TOKENS])
+                    names=[*names, *added])
+
+    return docs.select(*[F.col(f"`{c}`") for c in names], F.col("text").alias("_text")).mapInArrow(
+        tokenise, _schema(docs, names, "n_a long, n_b long, groups string, links array<long>"))
 
-    tokens = stored(docs.select(*[F.col(f"`{c}`") for c in names], F.col("text").alias("_text")).mapInArrow(
-        tokenise, _schema(docs, names, ", ".join(f"{c} array<int>" for c in _TOKENS))), "alignment")
 
-    def token_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _schema(rows: DataFrame, names: list[str], added: str) -> str:
+    return ", ".join([f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in names] + [added])
+
+
+def rate_links(aligned: DataFrame) -> DataFrame:
+    """Weigh the ``links`` of each row by how often the corpus links the same two tokens.
+
+    Replaces ``links`` by ``n_links``, ``n_best`` (links that no other partner of their second token beats in the
+    corpus) and ``count_sum`` (the counts of all links together). Reads ``aligned`` twice, so it should be stored.
+    """
+    names = [c for c in aligned.columns if c not in ("links", "n_links", "n_best", "count_sum")]
+
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _pieces(batch, sizes(batch.column("_a")) + sizes(batch.column("_b")))
+            yield from _pieces(batch, sizes(batch.column("links")))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in token_pieces(batches):
-            yield from links(batch).group_by(["a", "b"]).aggregate([([], "count_all")]).rename_columns(
-                ["a", "b", "n"]).to_batches()
+        for batch in pieces(batches):
+            found = pa.table({"link": batch.column("links").flatten()}).group_by("link").aggregate([([], "count_all")])
+            yield from found.rename_columns(["link", "n"]).to_batches()
 
-    merged = (tokens.select(*_TOKENS).mapInArrow(count, "a int, b int, n long")
-              .groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow())
     # Of two tokens that end together one ends with the other, so there are fewer pairs than bytes in both vocabularies.
+    merged = (aligned.select("links").mapInArrow(count, "link long, n long")
+              .groupBy("link").agg(F.sum("n").alias("n")).toArrow())
+    second = pc.bit_wise_and(merged["link"], pa.scalar((1 << 32) - 1))
+    merged = merged.append_column("b", second)
     best = merged.group_by("b").aggregate([("n", "max")])
-    counts = spark.sparkContext.broadcast(merged.join(best, "b").combine_chunks())
+    counts = aligned.sparkSession.sparkContext.broadcast(merged.join(best, "b").select(["link", "n", "n_max"]).combine_chunks())
 
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = counts.value
-        for batch in token_pieces(batches):
-            found = links(batch).join(known, ["a", "b"], use_threads=False)
-            text, n = found["text"].to_numpy(), found["n"].to_numpy()
-            n_best = np.bincount(text[n == found["n_max"].to_numpy()], minlength=batch.num_rows)
+        for batch in pieces(batches):
+            links = batch.column("links")
+            found = pa.table({"row": pc.list_parent_indices(links), "link": links.flatten()}).join(
+                known, "link", use_threads=False)
+            row, n = found["row"].to_numpy(), found["n"].to_numpy()
             total = np.zeros(batch.num_rows, np.int64)
-            np.add.at(total, text, n)
-            cuts = sizes(batch.column("_a_ends"))
-            numbers = [sizes(batch.column("_a")), sizes(batch.column("_b")), cuts, cuts, n_best, total]
+            np.add.at(total, row, n)
+            best = np.bincount(row[n == found["n_max"].to_numpy()], minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in names], *[pa.array(x.astype(np.int64)) for x in numbers],
-                 written_groups(batch)], names=[*names, *[f.split()[0] for f in added.split(", ")]])
+                [*[batch.column(c) for c in names], *[pa.array(x.astype(np.int64)) for x in (sizes(links), best, total)]],
+                names=[*names, "n_links", "n_best", "count_sum"])
 
-    return tokens.mapInArrow(judge, _schema(docs, names, added))
+    return aligned.select(*[F.col(f"`{c}`") for c in names], "links").mapInArrow(
+        rate, _schema(aligned, names, "n_links long, n_best long, count_sum long"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchline.llm import (alignment, archives, compression_classifier, decontamination, license_scan, line_dedup, mixing,
                            personal_data, quality_rules, simhash, substring_dedup, url_filter, whitening)
-from pitchline.llm.common import stored, table
+from pitchline.llm.common import small_batches, stored, table
 from pitchline.session import scratch_path
 
 #: Places whose pages are wanted or not, whatever their words.
@@ -129,7 +129,12 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two vocabularies line up in each document."""
-    found = alignment.align(table(spark, root, "documents").select("doc_id", "text"),
-                            vocabulary_path(name=BYTE_LEVEL), vocabulary_path(name=PIECES), keep=["doc_id"])
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    aligned = alignment.align(docs, vocabulary_path(name=BYTE_LEVEL), vocabulary_path(name=PIECES), keep=["doc_id"])
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    with small_batches(spark):
+        # The groups would take several times the room of the texts, so only their digest is stored.
+        links = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment")
+        found = stored(alignment.rate_links(links), "rated-alignment")
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                        "groups_sha256")

@@ -90,7 +90,7 @@ def brute_alignment(texts, vocabularies):
         groups = ["|".join(",".join(str(side[e]) for e in sorted(side) if low < e <= high) for side in (a, b))
                   for low, high in zip([0, *shared], shared)]
         links = [(a[e], b[e]) for e in shared]
-        rows.append((len(a), len(b), len(shared), len(links), sum(counts[x] == best[x[1]] for x in links),
+        rows.append((len(a), len(b), len(links), sum(counts[x] == best[x[1]] for x in links),
                      sum(counts[x] for x in links), ";".join(groups)))
     return rows
 
@@ -102,9 +102,9 @@ def test_alignment_matches_a_walk_over_the_bytes(spark, vocabularies, monkeypatc
              "<|endoftext|> and </s> <s>", "a" * 3000, "ﬁ ligature ½", "word " * 5000, "The cat sat on the mat.", "▁ marked", "x\u0000y"]
     rows = [(i, t, 5) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_a int").repartition(3)
-    found = alignment.align(docs, *vocabularies)
-    assert found.columns == ["doc_id", "text", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    got = {r.doc_id: tuple(r)[2:] for r in found.collect()}
+    found = alignment.rate_links(alignment.align(docs, *vocabularies))
+    assert found.columns == ["doc_id", "text", "n_a", "n_b", "groups", "n_links", "n_best", "count_sum"]
+    got = {r.doc_id: (r.n_a, r.n_b, r.n_links, r.n_best, r.count_sum, r.groups) for r in found.collect()}
     for i, want in enumerate(brute_alignment(texts, vocabularies)):
         assert got[i] == want, texts[i]
     assert got[0][0] > 0 and got[10][0] > 5000
@@ -122,7 +122,8 @@ def test_byte_level_ids_are_those_of_the_vocabulary_file(vocabularies):
 
 
 def test_alignment_of_no_documents(spark, vocabularies):
-    assert alignment.align(spark.createDataFrame([], "doc_id long, text string"), *vocabularies).collect() == []
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert alignment.rate_links(alignment.align(none, *vocabularies)).collect() == []
 
 
 # ------------------------------------------------------------------------------------------------ whitening
