@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def one_reply_per_snapshot(replies: DataFrame, payload: list[str]) -> DataFrame:
+    """``event_id, snapshot_ts, r``: of the replies for one event and snapshot time that with the smallest
+    ``payload_seq``. Partial aggregation bounds the rows of an event that was polled again and again."""
+    return (
+        replies.filter(F.col("snapshot_ts").isNotNull() & F.col("event_id").isNotNull())
+        .groupBy("event_id", "snapshot_ts")
+        .agg(F.min_by(F.struct("payload_seq", *payload), "payload_seq").alias("r"))
+    )
+
+
 def snapshot_at(events: DataFrame, replies: DataFrame, payload: list[str], carry: list[str] | None = None) -> DataFrame:
     """For each ``(id, commence_time)``, the reply for that event with the latest ``snapshot_ts`` at or
     before ``commence_time``; among equal timestamps the smallest ``payload_seq``.
@@ -15,16 +25,11 @@ def snapshot_at(events: DataFrame, replies: DataFrame, payload: list[str], carry
     ``carry`` names further event columns to pass through (one row per event id), so callers need not
     join the result back to the rows they came from.
 
-    Replies are first reduced to one per (event, snapshot time) by partial aggregation, which bounds the
-    rows of an event that was polled again and again (repeats of one snapshot are identical); the range
-    condition then runs as a residual of an equi-join on the event id.
+    Replies are first reduced to one per event and snapshot time; the range condition then runs as a residual
+    of an equi-join on the event id.
     """
     carry = [c for c in (carry or []) if c not in ("id", "commence_time")]
-    per_snapshot = (
-        replies.filter(F.col("snapshot_ts").isNotNull() & F.col("event_id").isNotNull())
-        .groupBy("event_id", "snapshot_ts")
-        .agg(F.min_by(F.struct("payload_seq", *payload), "payload_seq").alias("r"))
-    )
+    per_snapshot = one_reply_per_snapshot(replies, payload)
     targets = events.select("id", "commence_time", *carry).filter(F.col("commence_time").isNotNull())
     cond = (targets["id"] == per_snapshot["event_id"]) & (per_snapshot["snapshot_ts"] <= targets["commence_time"])
     joined = targets.join(per_snapshot, cond, "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,30 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     return df.drop(*empty_columns(df))
 
 
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def finite_number(text: Column) -> Column:
+    """A text that reads as a finite decimal number, white space around it aside; null for any other text.
+
+    A plain cast would also read 'NaN', 'Infinity' and '1d'.
+    """
+    bare = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    number = F.when(bare.rlike(_DECIMAL_NUMBER), bare.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def assign_feature_roles(df: DataFrame, categoricals: list[str], keys: list[str] | None = None) -> DataFrame:
+    """Make ``categoricals`` texts as given and all other columns numbers, null where unreadable; ``keys`` stay.
+
+    A column's role depends on these lists only, never on the values in it.
+    """
+    kept = [*categoricals, *(keys or [])]
+    return df.select(*[
+        F.col(f"`{c}`").cast("string").alias(c) if c in categoricals else F.col(f"`{c}`") if c in kept
+        else finite_number(F.col(f"`{c}`").cast("string")).alias(c) for c in df.columns])
+
+
 def conform_columns(df: DataFrame, add: dict[str, str] | None = None, reset: dict[str, str] | None = None,
                     drop: list[str] | None = None, require: list[str] | None = None) -> DataFrame:
     """Add missing columns as typed nulls, blank others, drop some, and fail if required ones are absent."""

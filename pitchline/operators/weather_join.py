@@ -29,6 +29,12 @@ def _hour_offsets(start: Column, offsets) -> Column:
         for k, w in offsets]))
 
 
+def play_hours(games: DataFrame, carry: list[str], offsets=PLAY_HOURS) -> DataFrame:
+    """``id, Latitude, Longitude, *carry, hour, w``: the whole hours of play of each game and their weights."""
+    start = F.date_trunc("hour", F.col("commence_time"))
+    return games.select("id", "Latitude", "Longitude", *carry, _hour_offsets(start, offsets))
+
+
 def weighted_play_weather(games: DataFrame, hours: DataFrame, offsets=PLAY_HOURS,
                           carry: list[str] | None = None) -> DataFrame:
     """Weighted mean of each variable over the hours of play, per game ``id``.
@@ -39,10 +45,8 @@ def weighted_play_weather(games: DataFrame, hours: DataFrame, offsets=PLAY_HOURS
     ``carry`` names game columns passed through (one row per id), so no join back is needed.
     """
     carry = [c for c in (carry or []) if c != "id"]
-    start = F.date_trunc("hour", F.col("commence_time"))
     games = games.withColumn("_game", F.struct(*[F.col(c) for c in carry])) if carry else games
-    expanded = games.select("id", "Latitude", "Longitude", *(["_game"] if carry else []),
-                            _hour_offsets(start, offsets))
+    expanded = play_hours(games, ["_game"] if carry else [], offsets)
     h = hours.select("latitude", "longitude", "hour", *WEIGHTED_VARIABLES)
     joined = expanded.join(
         h, (expanded["Latitude"] == h["latitude"]) & (expanded["Longitude"] == h["longitude"])

@@ -63,11 +63,16 @@ def quote_rows(landed: Landed, rows: DataFrame, odds_raw: DataFrame | None = Non
     return snap.select(*rows.columns, *[F.col(f"q.{c}").alias(c) for c in QUOTE_COLUMNS])
 
 
+def current_events(landed: Landed, cutoff: dt.datetime = PRICING_CUTOFF, routed: DataFrame | None = None) -> DataFrame:
+    """The events that get a price: those of the two cohorts that start at or after the cutoff."""
+    routed = routed if routed is not None else routed_events(landed)
+    return cutoff_split(routed.filter(F.col("cohort").isin(*COHORTS)), cutoff)[0]
+
+
 def priced_events(landed: Landed, cutoff: dt.datetime = PRICING_CUTOFF, odds_raw: DataFrame | None = None,
                   routed: DataFrame | None = None) -> DataFrame:
     """Current rows of the two cohorts with the line at first pitch, settlement and payouts."""
-    routed = routed if routed is not None else routed_events(landed)
-    current, _ = cutoff_split(routed.filter(F.col("cohort").isin(*COHORTS)), cutoff)
+    current = current_events(landed, cutoff, routed)
     return settle_quotes(quote_rows(landed, current, odds_raw), current.columns)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitchline.operators import columns
 from pitchline.operators.matching import team_name_variants as name_variants
 from pitchline.plans.landed import Landed
 from pitchline.sources import boxscores, events, odds, rejects, schedule, venues, weather
@@ -40,6 +42,17 @@ def game_details(spark: SparkSession, root: str) -> DataFrame:
     return schedule.game_details(Landed(spark, root).table("schedule_feed"))
 
 
+GAME_CATEGORIES = ["DayNight", "GameType", "HomeTeamAbbr", "AwayTeamAbbr", "Condition", "VenueID"]
+GAME_NUMBERS = ["Season", "ScheduledInnings", "SeriesGameNumber", "Temperature", "HomeScore", "AwayScore"]
+
+
+def assign_feature_roles(spark: SparkSession, root: str, categoricals: list[str] | None = None) -> DataFrame:
+    """The fields of each game as model inputs: the listed columns as categories, all others as numbers."""
+    games = game_details(spark, root).filter(F.col("GameID").isNotNull())
+    return columns.assign_feature_roles(games.select("GameID", *GAME_CATEGORIES, *GAME_NUMBERS),
+                                        GAME_CATEGORIES if categoricals is None else categoricals, keys=["GameID"])
+
+
 def parse_odds_feed(spark: SparkSession, root: str) -> DataFrame:
     """Odds replies flattened to one row per bookmaker, market and outcome."""
     return odds.parse_odds_feed(Landed(spark, root).table("odds_feed"))

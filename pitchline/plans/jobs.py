@@ -139,7 +139,7 @@ def venue_season_report(spark: SparkSession, root: str, out: str, venues=None, s
     tables = {
         "summary": V.season_summary(log),
         "profile": V.venue_profile(log, parse_venue_feed(landed.table("venue_feed"))),
-        "finished_games": V.final_games_sheet(log).join(log.select("GameID", "VenueID", "Season"), "GameID"),
+        "finished_games": V.final_games_sheet(log, keep=["VenueID", "Season"]),
     }
     counts = {"game_log": log.count()}
     for name, df in tables.items():

@@ -84,27 +84,45 @@ def _named(outcomes: Column, *names: str) -> Column:
     return F.filter(_or_empty(outcomes, OUTCOME), lambda o: o["name"].isin(*names))
 
 
-def first_complete_quote(books: Column) -> Column:
-    """The first totals market, in book then market order, quoting both 'Over' and 'Under'.
-
-    Struct of ``Sportbook`` (book key), ``TotalRunsLine`` (point of its first Over), ``TotalOverOdds`` and
-    ``TotalUnderOdds`` (prices of its first Over and first Under); all null when no market qualifies.
-    """
-    complete = F.filter(
+def _complete_totals(books: Column) -> Column:
+    """The totals markets of a reply that quote both 'Over' and 'Under', in book then market order."""
+    return F.filter(
         _book_markets(books),
         lambda p: (p["m"]["key"] == TOTALS)
         & F.exists(_or_empty(p["m"]["outcomes"], OUTCOME), lambda o: o["name"] == "Over")
         & F.exists(_or_empty(p["m"]["outcomes"], OUTCOME), lambda o: o["name"] == "Under"),
     )
-    first = F.get(complete, 0)
-    over = F.get(_named(first["m"]["outcomes"], "Over"), 0)
-    under = F.get(_named(first["m"]["outcomes"], "Under"), 0)
+
+
+def _quote(market: Column) -> Column:
+    """Line and prices of a complete market, from its first Over and first Under."""
+    over = F.get(_named(market["m"]["outcomes"], "Over"), 0)
+    under = F.get(_named(market["m"]["outcomes"], "Under"), 0)
     return F.struct(
         over["point"].alias("TotalRunsLine"), over["price"].alias("TotalOverOdds"),
-        under["price"].alias("TotalUnderOdds"), first["book"].alias("Sportbook"),
+        under["price"].alias("TotalUnderOdds"), market["book"].alias("Sportbook"),
     )
 
 
+def book_quotes(books: Column) -> Column:
+    """The quote of every bookmaker of a reply: like ``first_complete_quote``, but one per bookmaker key.
+
+    A key that is listed twice counts once, by its first complete market. Null keys are left out.
+    """
+    named = F.filter(_complete_totals(books), lambda p: p["book"].isNotNull())
+    keys = F.transform(named, lambda p: p["book"])
+    return F.transform(F.filter(named, lambda p, i: F.array_position(keys, p["book"]) == i + 1), _quote)
+
+
+def first_complete_quote(books: Column) -> Column:
+    """The first totals market, in book then market order, quoting both 'Over' and 'Under'.
+
+    Struct of ``Sportbook`` (book key), ``TotalRunsLine`` (point of its first Over), ``TotalOverOdds`` and
+    ``TotalUnderOdds`` (prices of its first Over and first Under); all null when no market qualifies.
+    """
+    return _quote(F.get(_complete_totals(books), 0))
+
+
 def first_over_quote(books: Column) -> Column:
     """The first 'Over' outcome of any totals market, in book, market and outcome order.
 

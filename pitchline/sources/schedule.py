@@ -84,15 +84,14 @@ def _part(game: Column, name: str) -> tuple[Column, Column]:
 
 
 def game_details(raw: DataFrame) -> DataFrame:
-    """The 37 venue-report fields of each game, plus its venue id, one row per distinct gamePk.
+    """The 37 venue-report fields of each game, plus its venue id, one row per distinct gamePk (null included).
 
     A game is taken from its first listing (smallest payload, date and game position). Defaults follow the
     report: absent text is '', absent ``gameNumber`` 1, ``doubleHeader`` 'N', ``scheduledInnings`` 9. The
     linescore, weather and decisions groups get defaults only when their object is present and non-empty;
     otherwise the whole group is null.
     """
-    listed = schedule_games(raw, dedupe=False).filter(F.col("g.gamePk").isNotNull())
-    g = (listed.groupBy(F.col("g.gamePk").alias("GameID"))
+    g = (schedule_games(raw, dedupe=False).groupBy(F.col("g.gamePk").alias("GameID"))
          .agg(F.min_by("g", F.struct("payload_seq", "date_pos", "game_pos")).alias("g")))
     game = F.col("g")
 
