@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,24 @@ def one_reply_per_snapshot(replies: DataFrame, payload: list[str]) -> DataFrame:
     )
 
 
+def snapshots_at_times(times: DataFrame, replies: DataFrame, payload: list[str]) -> DataFrame:
+    """``times`` (``id, at``, further columns) with ``snapshot_ts`` and the payload of the reply in force at each instant.
+
+    Gives what ``snapshot_at`` gives, for many instants per event: replies and instants of an event are put in one order
+    and the last reply is carried forward, so no instant meets every earlier reply. A null instant gets nulls.
+    """
+    snapshots = one_reply_per_snapshot(replies, payload)
+    carried = [c for c in times.columns if c not in ("id", "at")]
+    asked = times.select("id", "at", F.lit(1).alias("_asked"), F.struct("at", *carried).alias("_row"))
+    served = snapshots.select(F.col("event_id").alias("id"), F.col("snapshot_ts").alias("at"), F.lit(0).alias("_asked"),
+                              F.struct("snapshot_ts", "r").alias("_reply"))
+    order = Window.partitionBy("id").orderBy("at", "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    held = (asked.unionByName(served, allowMissingColumns=True)
+            .withColumn("_reply", F.last("_reply", ignorenulls=True).over(order)).filter("_asked = 1"))
+    return held.select("id", "at", *[F.col(f"_row.{c}").alias(c) for c in carried], F.col("_reply.snapshot_ts").alias("snapshot_ts"),
+                       *[F.col(f"_reply.r.{p}").alias(p) for p in payload])
+
+
 def snapshot_at(events: DataFrame, replies: DataFrame, payload: list[str], carry: list[str] | None = None) -> DataFrame:
     """For each ``(id, commence_time)``, the reply for that event with the latest ``snapshot_ts`` at or
     before ``commence_time``; among equal timestamps the smallest ``payload_seq``.

@@ -43,6 +43,32 @@ def assign_feature_roles(df: DataFrame, categoricals: list[str], keys: list[str]
         else finite_number(F.col(f"`{c}`").cast("string")).alias(c) for c in df.columns])
 
 
+def _differs(old: Column, new: Column, dtype: str) -> Column:
+    """Whether two values differ; null equals null, and a difference that rounding can make does not count."""
+    if dtype in ("double", "float"):
+        near = F.abs(old - new) <= 1e-9 * F.greatest(F.abs(old), F.abs(new), F.lit(1.0))
+        return ~(old.eqNullSafe(new) | F.coalesce(near, F.lit(False)))
+    return ~old.eqNullSafe(new)
+
+
+def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """``key, change, changed_columns`` for every row that two versions of a table do not share.
+
+    ``change`` is 'added', 'removed' or 'changed'; only the last names the differing columns, in the order of ``new``
+    and joined by commas. ``key`` is unique in both versions.
+    """
+    names = [c for c in new.columns if c != key]
+    sides = [df.select(key, F.struct(*[F.col(f"`{c}`") for c in names]).alias(side)) for df, side in ((old, "o"), (new, "n"))]
+    both = sides[0].join(sides[1], key, "full").filter(~F.col("o").eqNullSafe(F.col("n")))
+    types = dict(new.dtypes)
+    changed = F.concat_ws(",", *[F.when(_differs(F.col("o")[c], F.col("n")[c], types[c]), c) for c in names])
+    change = F.when(F.col("o").isNull(), "added").when(F.col("n").isNull(), "removed").otherwise("changed")
+    # The generator keeps Spark from repeating the long comparison in the filter and in each output column.
+    found = both.select(key, change.alias("change"), F.explode(F.array(changed)).alias("changed_columns"))
+    return (found.filter((F.col("change") != "changed") | (F.col("changed_columns") != ""))
+            .withColumn("changed_columns", F.when(F.col("change") == "changed", F.col("changed_columns"))))
+
+
 def conform_columns(df: DataFrame, add: dict[str, str] | None = None, reset: dict[str, str] | None = None,
                     drop: list[str] | None = None, require: list[str] | None = None) -> DataFrame:
     """Add missing columns as typed nulls, blank others, drop some, and fail if required ones are absent."""

@@ -34,58 +34,67 @@ def combine_cohorts(final: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------------------------------ splits
 
-def _hash_order(df: DataFrame, key: str, seed: int) -> DataFrame:
-    """Add ``_bucket`` (top bits of a seeded 64-bit hash of the key) and ``_low`` (the remaining bits).
-
-    Ordering by (``_bucket``, ``_low``, key) is a fixed pseudo-random order of the rows.
-    """
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    return df.withColumns({
-        "_bucket": F.shiftrightunsigned(h, 64 - _BUCKET_BITS).cast("int"),
-        "_low": h.bitwiseAND(F.lit((1 << (64 - _BUCKET_BITS)) - 1)),
-    })
+def _boundary(buckets: list[tuple[int, int]], need: int) -> tuple[int, int, int]:
+    """Of (bucket, rows) in order: the bucket in which the first ``need`` rows end, how many it gives, and its rows."""
+    done = 0
+    for bucket, n in sorted(buckets):
+        if done + n > need:
+            return bucket, need - done, n
+        done += n
+    return (1 << _BUCKET_BITS) - 1, done, done  # every row is wanted
 
 
 def take_first_by_hash(df: DataFrame, key: str, quotas, group_cols: Sequence[str] = (),
-                       seed: int = 42, flag: str = "_take") -> DataFrame:
+                       seed: int = 42, flag: str = "_take", sorted_rows: int = 10_000) -> DataFrame:
     """Flag, in each group, the first rows of a seeded hash order of ``key``.
 
     ``quotas`` maps a group (tuple of group values) to its count, or is a function of the group totals
-    (``{group: rows}``) returning that mapping. Exact counts without a global sort: rows are counted per
-    hash bucket (1,024 buckets per group, a bounded table that reaches the driver; the group totals come
-    from the same pass), buckets wholly inside the quota are taken, buckets wholly outside are not, and
-    only the one boundary bucket per group is ranked with a window.
+    (``{group: rows}``) returning that mapping. Exact counts without a global sort: rows are counted per leading bits
+    of the hash (1,024 buckets per group, a bounded table that reaches the driver; the group totals come from the same
+    pass). The one bucket per group in which the quota ends is counted again by its next bits until it has at most
+    ``sorted_rows`` rows, and only those are ranked. Each further count divides the bucket by about a thousand.
     """
-    ordered = _hash_order(df, key, seed)
     gcols = list(group_cols)
-    counts = ordered.groupBy(*gcols, "_bucket").count().collect()
-    per_group: dict[tuple, list[tuple[int, int]]] = {}
-    for r in counts:
-        per_group.setdefault(tuple(r[c] for c in gcols), []).append((r["_bucket"], r["count"]))
+    ordered = df.withColumn("_hash", F.xxhash64(F.lit(seed), F.col(key)))
+
+    def counts(rows: DataFrame, bits: int) -> dict[tuple, list[tuple[int, int]]]:
+        bucket = F.shiftrightunsigned("_hash", 64 - bits).bitwiseAND(F.lit((1 << _BUCKET_BITS) - 1)).alias("_bucket")
+        found: dict[tuple, list[tuple[int, int]]] = {}
+        for r in rows.groupBy(*gcols, bucket).count().collect():
+            found.setdefault(tuple(r[c] for c in gcols), []).append((r["_bucket"], r["count"]))
+        return found
+
+    def with_cuts(rows: DataFrame, cuts: dict[tuple, tuple[int, int, int]]) -> DataFrame:
+        """Add the cut of each row's group, and the row's own leading bits to compare with it."""
+        fields = ["_bits", "_prefix", "_need"]
+        if gcols:
+            schema = ", ".join([f"_g{i} {dict(df.dtypes)[c]}" for i, c in enumerate(gcols)]
+                               + ["_bits int", "_prefix long", "_need long"])
+            plan = df.sparkSession.createDataFrame([(*g, *cut) for g, cut in cuts.items()], schema)
+            same = [F.col(f"`{c}`").eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(gcols)]
+            rows = rows.join(F.broadcast(plan), same).drop(*[f"_g{i}" for i in range(len(gcols))])  # one row per group
+        else:
+            rows = rows.withColumns(dict(zip(fields, map(F.lit, cuts.get((), (1, 0, 0))))))
+        return rows.withColumn("_own", F.expr("shiftrightunsigned(_hash, 64 - _bits)"))
+
+    first = counts(ordered, _BUCKET_BITS)
     if callable(quotas):
-        quotas = quotas({g: sum(n for _, n in b) for g, b in per_group.items()})
-    decisions = []  # (group..., bucket, mode, need)  mode: 1 take all, 0 take none, 2 boundary
-    for g, buckets in per_group.items():
-        need = quotas.get(g, 0)
-        done = 0
-        for b, n in sorted(buckets):
-            if done + n <= need:
-                decisions.append((*g, b, 1, 0))
-            elif done >= need:
-                decisions.append((*g, b, 0, 0))
-            else:
-                decisions.append((*g, b, 2, need - done))
-            done += n
-    spark = df.sparkSession
-    schema_parts = [f"`{c}` {dict(df.dtypes)[c]}" for c in gcols] + ["_bucket int", "_mode int", "_need long"]
-    plan = spark.createDataFrame(decisions, ", ".join(schema_parts))
-    # The plan has at most 1,024 rows per group: a proven bound for the broadcast.
-    joined = ordered.join(F.broadcast(plan), [*gcols, "_bucket"], "left")
-    rank = F.row_number().over(Window.partitionBy(*gcols, "_bucket").orderBy("_low", key))
-    boundary = (joined.filter(F.col("_mode") == 2)
-                .withColumn(flag, rank <= F.col("_need")))
-    rest = joined.filter(F.col("_mode") != 2).withColumn(flag, F.col("_mode") == 1)
-    return boundary.unionByName(rest).drop("_bucket", "_low", "_mode", "_need")
+        quotas = quotas({g: sum(n for _, n in b) for g, b in first.items()})
+    cuts, sizes, bits = {}, {}, _BUCKET_BITS
+    for g, buckets in first.items():
+        bucket, need, sizes[g] = _boundary(buckets, quotas.get(g, 0))
+        cuts[g] = (bits, bucket, need)
+    while bits + _BUCKET_BITS < 64 and (large := {g: cuts[g] for g, n in sizes.items() if n > sorted_rows and cuts[g][2] < n}):
+        bits += _BUCKET_BITS
+        for g, buckets in counts(with_cuts(ordered, large).filter("_own = _prefix"), bits).items():
+            bucket, need, sizes[g] = _boundary(buckets, cuts[g][2])
+            cuts[g] = (bits, (cuts[g][1] << _BUCKET_BITS) + bucket, need)
+    placed = with_cuts(ordered, cuts)
+    low = F.col("_hash").bitwiseAND(F.lit((1 << (64 - _BUCKET_BITS)) - 1))
+    rank = F.row_number().over(Window.partitionBy(*gcols, "_prefix").orderBy(low, key))
+    ends = placed.filter("_own = _prefix").withColumn(flag, rank <= F.col("_need"))
+    rest = placed.filter("_own <> _prefix").withColumn(flag, F.col("_own") < F.col("_prefix"))
+    return ends.unionByName(rest).drop("_hash", "_bits", "_prefix", "_need", "_own")
 
 
 def test_rows(share: float, n: int) -> int:

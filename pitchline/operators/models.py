@@ -2,19 +2,19 @@
 
 The Over/Under classifier is MLlib's random forest. The total-runs regressor is a small dense network that
 MLlib lacks; it is trained data-parallel by parameter averaging: each epoch the current weights are
-broadcast, every partition runs mini-batch Adam over its rows in NumPy (``mapInPandas``), and the driver
-averages the returned weights by row count. Only weights (a few thousand numbers) and loss sums reach the
-driver; validation loss is a Spark aggregation.
+broadcast, every partition runs mini-batch Adam over its rows in NumPy (``mapInPandas``), and Spark sums each
+weight over the partitions by row count. Only these sums (a few thousand numbers) reach the driver; validation loss
+is a Spark aggregation.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -45,7 +45,9 @@ def _numbered(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def forest_probability(model: PipelineModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Input rows plus ``p``, the predicted probability of the positive class."""
     scored = model.transform(_numbered(df, features)).drop(*[f"f{i}" for i in range(len(features))])
-    return scored.withColumn("p", vector_to_array("probability")[1]).drop("features", "rawPrediction",
+    # A forest that only ever saw the negative class has a single probability.
+    p = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return scored.withColumn("p", p).drop("features", "rawPrediction",
                                                                           "probability", "prediction")
 
 
@@ -101,27 +103,33 @@ def _gradients(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> tuple
     return loss, grads
 
 
-def local_adam_epoch(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, lr: float = 0.001,
-                     batch: int = 32, seed: int = 0) -> tuple[list[np.ndarray], float, int]:
-    """One pass of mini-batch Adam over local rows; returns (weights, summed batch loss, batches)."""
+def local_adam_epoch(weights: list[np.ndarray], parts: Iterable[tuple[np.ndarray, np.ndarray]], lr: float = 0.001,
+                     batch: int = 32, seed: int = 0) -> tuple[list[np.ndarray], int, float, int]:
+    """One pass of mini-batch Adam over local rows, which arrive in ``parts`` of (x, y) and are never held together.
+
+    Returns (weights, rows, summed batch loss, batches).
+    """
     w = [a.copy() for a in weights]
     m = [np.zeros_like(a) for a in w]
     v = [np.zeros_like(a) for a in w]
     b1, b2, eps = 0.9, 0.999, 1e-7
-    order = np.random.default_rng(seed).permutation(len(y))
-    total, steps = 0.0, 0
-    for start in range(0, len(y), batch):
-        idx = order[start:start + batch]
-        loss, grads = _gradients(w, x[idx], y[idx])
-        steps += 1
-        total += loss
-        for k in range(len(w)):
-            m[k] = b1 * m[k] + (1 - b1) * grads[k]
-            v[k] = b2 * v[k] + (1 - b2) * grads[k] ** 2
-            mhat = m[k] / (1 - b1 ** steps)
-            vhat = v[k] / (1 - b2 ** steps)
-            w[k] = w[k] - lr * mhat / (np.sqrt(vhat) + eps)
-    return w, total, steps
+    rng = np.random.default_rng(seed)
+    rows, total, steps = 0, 0.0, 0
+    for x, y in parts:
+        order = rng.permutation(len(y))
+        rows += len(y)
+        for start in range(0, len(y), batch):
+            idx = order[start:start + batch]
+            loss, grads = _gradients(w, x[idx], y[idx])
+            steps += 1
+            total += loss
+            for k in range(len(w)):
+                m[k] = b1 * m[k] + (1 - b1) * grads[k]
+                v[k] = b2 * v[k] + (1 - b2) * grads[k] ** 2
+                mhat = m[k] / (1 - b1 ** steps)
+                vhat = v[k] / (1 - b2 ** steps)
+                w[k] = w[k] - lr * mhat / (np.sqrt(vhat) + eps)
+    return w, rows, total, steps
 
 
 def _flatten(weights: list[np.ndarray]) -> np.ndarray:
@@ -151,28 +159,23 @@ def train_network(train: DataFrame, val: DataFrame, n_features: int, max_epochs:
         bc = spark.sparkContext.broadcast(_flatten(weights))
 
         def run(batches, bc=bc, epoch=epoch):
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames)
-            if pdf.empty:
-                return
-            x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
-            y = pdf["y"].to_numpy(dtype=np.float64)
+            parts = ((np.stack(pdf["x"].to_numpy()).astype(np.float64), pdf["y"].to_numpy(dtype=np.float64))
+                     for pdf in batches if len(pdf))
             start = _unflatten(bc.value, [np.zeros(s) for s in shapes])
-            seed_here = int(abs(hash((seed, epoch, float(y.sum()), len(y)))) % (2 ** 31))
-            w, total, steps = local_adam_epoch(start, x, y, lr, batch, seed_here)
-            yield pd.DataFrame({"w": [_flatten(w) * len(y)], "n": [len(y)], "loss": [total], "steps": [steps]})
-
-        parts = train.select("x", "y").mapInPandas(run, "w array<double>, n long, loss double, steps long")
-        agg = parts.agg(F.array_agg("w").alias("ws"), F.sum("n").alias("n"), F.sum("loss").alias("loss"),
-                        F.sum("steps").alias("steps")).first()
+            w, n, total, steps = local_adam_epoch(start, parts, lr, batch, [seed, epoch, TaskContext.get().partitionId()])
+            if n:
+                sums = np.concatenate([_flatten(w) * n, [n, total, steps]])
+                yield pd.DataFrame({"i": np.arange(len(sums)), "value": sums})
+
+        # One sum per weight, and three for rows, loss and steps: the driver gets as many numbers however many tasks ran.
+        sums = (train.select("x", "y").mapInPandas(run, "i long, value double").groupBy("i")
+                .agg(F.sum("value").alias("value")).toPandas().sort_values("i")["value"].to_numpy())
         bc.unpersist()
-        if not agg["n"]:
+        if not len(sums):
             raise ValueError("no training rows")
-        avg = np.sum(np.array(agg["ws"]), axis=0) / agg["n"]
-        weights = _unflatten(avg, [np.zeros(s) for s in shapes])
-        train_loss = agg["loss"] / max(agg["steps"], 1)
+        n, loss, steps = sums[-3:]
+        weights = _unflatten(sums[:-3] / n, [np.zeros(s) for s in shapes])
+        train_loss = loss / steps
         val_loss = network_mse(val, weights)
         improved = val_loss < best_loss
         history.append({"epoch": epoch, "train_loss": float(train_loss), "val_loss": float(val_loss)})
@@ -207,18 +210,3 @@ def score_network(df: DataFrame, weights: list[np.ndarray], out: str = "predicti
 def network_mse(df: DataFrame, weights: list[np.ndarray]) -> float:
     row = score_network(df, weights).agg(F.avg(F.pow(F.col("prediction") - F.col("y"), 2)).alias("mse")).first()
     return float(row["mse"]) if row["mse"] is not None else float("inf")
-
-
-def weights_table(spark, weights: list[np.ndarray]) -> DataFrame:
-    """Weights as rows ``(k, rows, cols, values)`` for saving with the DataFrame writer."""
-    rows = [(k, int(a.shape[0]), int(a.shape[1]) if a.ndim == 2 else 1, [float(x) for x in a.ravel()])
-            for k, a in enumerate(weights)]
-    return spark.createDataFrame(rows, "k int, rows int, cols int, values array<double>")
-
-
-def weights_from_table(df: DataFrame) -> list[np.ndarray]:
-    out = []
-    for r in df.orderBy("k").collect():
-        a = np.array(r["values"], dtype=np.float64)
-        out.append(a.reshape(r["rows"], r["cols"]) if r["cols"] > 1 or r["k"] % 2 == 0 else a)
-    return out

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,37 @@ from pitchline.operators.matching import match_events_by_start
 from pitchline.operators.pricing import settle_quotes
 from pitchline.operators.routing import PRICING_CUTOFF
 from pitchline.plans import enrichment as E
+from pitchline.plans import jobs
 from pitchline.plans.landed import Landed
+from pitchline.session import cut_lineage, scratch_path
 from pitchline.sources.schedule import parse_schedule_feed
+from pitchline.sources.tables import replace_table
+
+# The stored table is taken to date from this instant (UTC) by default.
+REFRESHED_SINCE = dt.datetime(2025, 7, 1)
+CORRECTED_COLUMNS = ["cohort", "GameID", "StadiumID", "TotalRuns", "TotalRunsLine", "TotalOverOdds", "TotalUnderOdds",
+                     "Sportbook", "Outcome", "OverPayout", "UnderPayout", "Temp_F", "WindSpeed_mph", "WindCategory",
+                     "WindVector", "Precipitation", "Differential"]
+
+
+def correct_rescheduled_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events stored with a start that did not hold, with what the study made of them and what it should have."""
+    landed = Landed(spark, root)
+    moved = cut_lineage(E.rescheduled_events(landed))
+    old = E.final_table(landed, moved.drop("current_start")).select(
+        "id", F.col("GameID").alias("OldGameID"), F.col("TotalRunsLine").alias("OldTotalRunsLine"),
+        F.col("Outcome").alias("OldOutcome"))
+    new = E.final_table(landed, E.at_current_start(moved)).select("id", *CORRECTED_COLUMNS)
+    return (moved.select("id", F.col("commence_time").alias("OldCommenceTime"), F.col("current_start").alias("commence_time"))
+            .join(old, "id", "left").join(new, "id", "left")
+            .select("id", "OldCommenceTime", "commence_time", "OldGameID", "OldTotalRunsLine", "OldOutcome", *CORRECTED_COLUMNS))
+
+
+def refresh_final_table(spark: SparkSession, root: str, since: dt.datetime = REFRESHED_SINCE) -> DataFrame:
+    """What the replies fetched from ``since`` on add to, change in or remove from the stored final table."""
+    out = scratch_path(spark, "refreshed")
+    replace_table(E.final_table(Landed(spark, root, before=since)), f"{out}/final", ["cohort"])
+    return jobs.refresh_final_table(spark, root, out)
 
 
 def resettle_same_day_games(spark: SparkSession, root: str) -> DataFrame:

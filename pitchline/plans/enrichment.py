@@ -32,6 +32,24 @@ def events_table(landed: Landed) -> DataFrame:
     return first_landed_events(parse_event_feed(landed.table("event_feed"), dedupe=False))
 
 
+def rescheduled_events(landed: Landed) -> DataFrame:
+    """Stored events that a later snapshot lists at another start, with that start as ``current_start``.
+
+    The start that held is the one in the listing of the latest snapshot day, then of the latest landed reply.
+    """
+    parsed = parse_event_feed(landed.table("event_feed"), dedupe=False).filter(F.col("id").isNotNull())
+    order = F.struct("snapshot_date", "payload_seq", "pos")
+    last = (parsed.filter(F.col("commence_time").isNotNull()).groupBy("id")
+            .agg(F.max_by("commence_time", order).alias("current_start")))
+    return (first_landed_events(parsed).join(last, "id")
+            .filter(~F.col("current_start").eqNullSafe(F.col("commence_time"))))
+
+
+def at_current_start(moved: DataFrame) -> DataFrame:
+    """``rescheduled_events`` as events that start when they really did."""
+    return moved.withColumn("commence_time", F.col("current_start")).drop("current_start")
+
+
 def matched_events(landed: Landed, events: DataFrame | None = None) -> DataFrame:
     events = events if events is not None else events_table(landed)
     return match_events_to_games(events, parse_schedule_feed(landed.table("schedule_feed"), dedupe=False))
@@ -76,6 +94,21 @@ def priced_events(landed: Landed, cutoff: dt.datetime = PRICING_CUTOFF, odds_raw
     return settle_quotes(quote_rows(landed, current, odds_raw), current.columns)
 
 
+def scheduled_events(landed: Landed) -> DataFrame:
+    """Events whose game is still to be played, at a park with known coordinates, shaped like the final table.
+
+    The game is the one that ``matched_events`` finds, so none of these events is in the final table.
+    """
+    schedule = parse_schedule_feed(landed.table("schedule_feed"), dedupe=False)
+    matched = match_events_to_games(events_table(landed), schedule, carry=["status_code"])
+    ahead = matched.filter((F.col("status_code") == "S") & (F.col("HomeScore").isNull() | F.col("AwayScore").isNull()))
+    placed = attach_venues_and_route(ahead.drop("status_code"), curated_venues(landed.table("ballparks")))
+    outdoor = F.when(F.col("OutdoorOnly") == "Yes", COHORTS[0]).otherwise(COHORTS[1])
+    located = placed.filter(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()).withColumn("cohort", outdoor)
+    quoted = settle_quotes(quote_rows(landed, located), located.columns)
+    return attach_game_weather(quoted, imperial_hours(landed))
+
+
 def imperial_hours(landed: Landed) -> DataFrame:
     return parse_weather_feed(landed.table("weather_feed")).filter(F.col("units") == "imperial")
 
@@ -88,7 +121,7 @@ def attach_game_weather(priced: DataFrame, hours: DataFrame) -> DataFrame:
                          category.alias("WindCategory"), vector.alias("WindVector"), F.col("Precipitation"))
 
 
-def final_table(landed: Landed) -> DataFrame:
+def final_table(landed: Landed, events: DataFrame | None = None) -> DataFrame:
     """The final per-event table: priced rows with game weather and ``Differential`` (runs minus line)."""
-    weathered = attach_game_weather(priced_events(landed), imperial_hours(landed))
+    weathered = attach_game_weather(priced_events(landed, routed=routed_events(landed, events)), imperial_hours(landed))
     return weathered.withColumn("Differential", (F.col("TotalRuns") - F.col("TotalRunsLine")).cast("double"))

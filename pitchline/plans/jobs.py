@@ -1,8 +1,9 @@
 """Jobs that write tables. Each stage is written under ``out`` and read back before the next stage, so a
 lost executor costs at most the stage it was running (the written table cuts the lineage).
 
-Tables are Parquet, partitioned by cohort or route where the study splits them. Every job returns a small
-dictionary of counts for its report.
+Tables are versioned (see ``sources/tables.py``): a job that stops at any step leaves each table as it was or as it
+should be, and can run again. They are partitioned by cohort or route where the study splits them. Jobs return a
+small dictionary of counts for their report.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchline.operators import reports
 from pitchline.operators import venue_season as V
+from pitchline.operators.columns import row_changes
 from pitchline.operators.pricing import PRICE_COLUMNS, settle_quotes
 from pitchline.operators.routing import COHORTS, PRICING_CUTOFF, cutoff_split
 from pitchline.plans import enrichment as E
@@ -24,40 +26,20 @@ from pitchline.sources.feeds import FEEDS
 from pitchline.sources.rejects import reject_counts
 from pitchline.sources.schedule import game_details
 from pitchline.sources.venues import parse_venue_feed
-from pitchline.session import cut_lineage
-
-
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    # Read back with the written schema, so partition columns keep their types (no inference).
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+from pitchline.sources.tables import current_version, read_table, replace_table
 
 
 def ingest_events(spark: SparkSession, root: str, out: str) -> dict:
     """Build or extend the stored events table at ``out/events``: stored rows win, new ids take their
-    first-landed version. The merge is checkpointed before it replaces the previous version, so a stop
-    at any point leaves either the old or the new table, and a rerun neither loses nor doubles events."""
+    first-landed version. A rerun neither loses nor doubles events."""
     landed = Landed(spark, root)
     landed.validate("event_feed")
     parsed = parse_event_feed(landed.table("event_feed"), dedupe=False)
     path = f"{out}/events"
-    stored = (spark.read.parquet(path).select(*EVENT_COLUMNS) if _exists(spark, path)
+    stored = (read_table(spark, path).select(*EVENT_COLUMNS) if current_version(spark, path)
               else spark.createDataFrame([], parsed.select(*EVENT_COLUMNS).schema))
     before = stored.count()
-    merged = cut_lineage(merge_events(stored, parsed))
-    after = merged.count()
-    _write(merged, path)
+    after = replace_table(merge_events(stored, parsed), path).count()
     parsed_rows = parsed.filter(F.col("id").isNotNull()).count()
     return {"stored_before": before, "kept": after - before, "dropped": parsed_rows - (after - before),
             "stored_after": after}
@@ -70,32 +52,31 @@ def build_final_table(spark: SparkSession, root: str, out: str, cutoff: dt.datet
     landed = Landed(spark, root)
     landed.validate(*FEEDS, "ballparks")
     counts = {"rejects": {}}
-    rejects = _write(reject_counts({name: landed.table(name) for name in FEEDS}), f"{out}/rejects")
+    rejects = replace_table(reject_counts({name: landed.table(name) for name in FEEDS}), f"{out}/rejects")
     counts["rejects"] = {f"{r.feed}/{r.reason}": r.n for r in rejects.collect()}
     counts.update(ingest_events(spark, root, out))
-    events = spark.read.parquet(f"{out}/events")
-    matched = _write(E.matched_events(landed, events), f"{out}/matched", ["route"])
+    events = read_table(spark, f"{out}/events")
+    matched = replace_table(E.matched_events(landed, events), f"{out}/matched", ["route"])
     counts["matched"] = matched.filter(F.col("route") == "Main").count()
     counts["unmatched"] = matched.filter(F.col("route") == "Extras").count()
-    routed = _write(E.routed_events(landed, events), f"{out}/routed", ["cohort"])
+    routed = replace_table(E.routed_events(landed, events), f"{out}/routed", ["cohort"])
     in_cohorts = routed.filter(F.col("cohort").isin(*COHORTS))
     current, old = cutoff_split(in_cohorts, cutoff)
-    _write(routed.filter(F.col("cohort") == "Extras"), f"{out}/extras")
-    _write(old, f"{out}/old", ["cohort"])
-    priced = _write(E.settle_quotes(E.quote_rows(landed, current), current.columns), f"{out}/priced", ["cohort"])
+    replace_table(routed.filter(F.col("cohort") == "Extras"), f"{out}/extras")
+    replace_table(old, f"{out}/old", ["cohort"])
+    priced = replace_table(E.settle_quotes(E.quote_rows(landed, current), current.columns), f"{out}/priced", ["cohort"])
     final = E.attach_game_weather(priced, E.imperial_hours(landed)).withColumn(
         "Differential", (F.col("TotalRuns") - F.col("TotalRunsLine")).cast("double"))
-    written = _write(final, f"{out}/final", ["cohort"])
+    written = replace_table(final, f"{out}/final", ["cohort"])
     counts["final"] = written.count()
     return counts
 
 
 def repair_priced(spark: SparkSession, root: str, out: str) -> dict:
-    """Re-price, in place, the rows of ``out/priced`` whose seven price columns are all null; partly
-    priced rows stay as stored. The repaired table is checkpointed before it overwrites the stored one."""
+    """Re-price the rows of ``out/priced`` whose seven price columns are all null; partly priced rows stay as stored."""
     landed = Landed(spark, root)
     path = f"{out}/priced"
-    stored = spark.read.parquet(path)
+    stored = read_table(spark, path)
     base = [c for c in stored.columns if c not in PRICE_COLUMNS]
     old = stored.select(*base, *[F.col(c).alias(f"_old_{c}") for c in PRICE_COLUMNS])
     repriced = settle_quotes(E.quote_rows(landed, old), old.columns)
@@ -103,16 +84,34 @@ def repair_priced(spark: SparkSession, root: str, out: str) -> dict:
     for c in PRICE_COLUMNS:
         blank = blank & F.col(f"_old_{c}").isNull()
     repaired = repriced.select(*base, *[F.when(blank, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c)
-                                        for c in PRICE_COLUMNS], blank.alias("_blank"))
-    repaired = cut_lineage(repaired)
-    refilled = repaired.filter(F.col("_blank") & F.col("TotalRunsLine").isNotNull()).count()
-    _write(repaired.drop("_blank"), path, ["cohort"])
-    return {"rows": repaired.count(), "refilled": refilled}
+                                        for c in PRICE_COLUMNS])
+    blank_before = stored.filter(F.col("TotalRunsLine").isNull()).count()
+    written = replace_table(repaired, path, ["cohort"])
+    return {"rows": written.count(),
+            "refilled": blank_before - written.filter(F.col("TotalRunsLine").isNull()).count()}
+
+
+def refresh_final_table(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Bring ``out/final`` up to date with the replies landed by now; returns every row this adds, removes or changes."""
+    old = read_table(spark, f"{out}/final")
+    new = replace_table(E.final_table(Landed(spark, root)), f"{out}/final", ["cohort"])
+    return row_changes(old, new, "id")
+
+
+def correct_rescheduled_events(spark: SparkSession, root: str, out: str) -> dict:
+    """Rebuild the rows of ``out/final`` whose event was rescheduled, at the start that held; all others stay."""
+    landed = Landed(spark, root)
+    stored = read_table(spark, f"{out}/final")
+    moved = E.rescheduled_events(landed)
+    corrected = E.final_table(landed, E.at_current_start(moved)).select(*stored.columns)
+    written = replace_table(stored.join(moved.select("id"), "id", "left_anti").select(*stored.columns)
+                            .unionByName(corrected), f"{out}/final", ["cohort"])
+    return {"rows": written.count(), "corrected": moved.count()}
 
 
 def weather_report_tables(spark: SparkSession, out: str) -> dict:
     """The six weather-versus-result tables from ``out/final``, each partitioned by cohort."""
-    rows = reports.report_mode(spark.read.parquet(f"{out}/final"))
+    rows = reports.report_mode(read_table(spark, f"{out}/final"))
     labelled = reports.with_report_labels(rows)
     edges = reports.temperature_quartile_edges(rows)
     tables = {
@@ -123,7 +122,7 @@ def weather_report_tables(spark: SparkSession, out: str) -> dict:
         "stats_by_temperature_quartile": reports.stats_by_temperature_quartile(rows, edges),
         "stats_by_precipitation": reports.stats_by(labelled, "PrecipFlag"),
     }
-    return {name: _write(df, f"{out}/reports/{name}", ["cohort"]).count() for name, df in tables.items()}
+    return {name: replace_table(df, f"{out}/reports/{name}", ["cohort"]).count() for name, df in tables.items()}
 
 
 def venue_season_report(spark: SparkSession, root: str, out: str, venues=None, seasons=None) -> dict:
@@ -135,7 +134,7 @@ def venue_season_report(spark: SparkSession, root: str, out: str, venues=None, s
         log = log.filter(F.col("VenueID").isin(list(venues)))
     if seasons is not None:
         log = log.filter(F.col("Season").isin([str(s) for s in seasons]))
-    log = _write(log, f"{out}/venue_report/game_log", ["VenueID", "Season"])
+    log = replace_table(log, f"{out}/venue_report/game_log", ["VenueID", "Season"])
     tables = {
         "summary": V.season_summary(log),
         "profile": V.venue_profile(log, parse_venue_feed(landed.table("venue_feed"))),
@@ -143,12 +142,12 @@ def venue_season_report(spark: SparkSession, root: str, out: str, venues=None, s
     }
     counts = {"game_log": log.count()}
     for name, df in tables.items():
-        counts[name] = _write(df, f"{out}/venue_report/{name}", ["VenueID", "Season"]).count()
+        counts[name] = replace_table(df, f"{out}/venue_report/{name}", ["VenueID", "Season"]).count()
     return counts
 
 
 def price_finished_games_sheet(spark: SparkSession, root: str, out: str) -> dict:
     """Validate keys, then overwrite ``out/finished_games`` with the sheet priced at game time."""
-    priced = _write(price_finished_games(Landed(spark, root)), f"{out}/finished_games")
+    priced = replace_table(price_finished_games(Landed(spark, root)), f"{out}/finished_games")
     return {"rows": priced.count(), "rejected": priced.filter(F.col("reject_reason").isNotNull()).count(),
             "priced": priced.filter(F.col("OverUnderLine").isNotNull()).count()}

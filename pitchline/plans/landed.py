@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchline.session import prepare
-from pitchline.sources.feeds import read_landed, validate_landed_schema
+from pitchline.sources.feeds import FEEDS, read_landed, validate_landed_schema
 
 
 @dataclass
 class Landed:
-    """The landed tables below ``root`` (``<root>/<name>.parquet``), read with their declared schemas."""
+    """The landed tables below ``root`` (``<root>/<name>.parquet``), read with their declared schemas.
+
+    With ``before``, only replies fetched before that instant: the tables as they were then.
+    """
 
     spark: SparkSession
     root: str
+    before: dt.datetime | None = None
 
     def __post_init__(self) -> None:
         prepare(self.spark)
 
     def table(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.root, name)
+        table = read_landed(self.spark, self.root, name)
+        return table.filter(F.col("fetched_at") < F.lit(self.before)) if self.before and name in FEEDS else table
 
     def validate(self, *names: str) -> None:
         """Fail early if a landed table lacks a declared column or stores another type."""

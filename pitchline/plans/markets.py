@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.operators import markets
-from pitchline.operators.asof import snapshot_at
+from pitchline.operators.asof import snapshot_at, snapshots_at_times
 from pitchline.plans import enrichment as E
 from pitchline.plans.landed import Landed
-from pitchline.sources.odds import book_quotes, odds_replies
+from pitchline.sources.odds import book_quotes, first_complete_quote, odds_replies
 
 
 def _replies(landed: Landed) -> DataFrame:
@@ -23,6 +23,17 @@ def line_movement(spark: SparkSession, root: str) -> DataFrame:
     return markets.line_movement(markets.line_history(E.events_table(landed), replies))
 
 
+def line_before_first_pitch(spark: SparkSession, root: str, minutes: tuple[int, ...] = (1440, 180, 60, 0)) -> DataFrame:
+    """The first complete quote of each event as it stood so many minutes before first pitch."""
+    landed = Landed(spark, root)
+    ahead = F.explode(F.array(*map(F.lit, minutes))).alias("minutes_before")
+    starts = E.events_table(landed).filter(F.col("commence_time").isNotNull()).select("id", "commence_time", ahead)
+    times = starts.select("id", (F.col("commence_time") - F.make_dt_interval(mins=F.col("minutes_before"))).alias("at"),
+                          "minutes_before")
+    replies = _replies(landed).withColumn("q", first_complete_quote(F.col("books")))
+    return snapshots_at_times(times, replies, ["q"]).select("id", "minutes_before", "snapshot_ts", "q.*")
+
+
 def bookmaker_report(spark: SparkSession, root: str) -> DataFrame:
     """How near each bookmaker's line at first pitch came to the result, how often games went over it, its margin."""
     landed = Landed(spark, root)

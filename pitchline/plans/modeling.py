@@ -6,22 +6,17 @@ Each public function takes ``(spark, root)``. Models are saved below the session
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.ml import PipelineModel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchline.functions.betting import STAKE
 from pitchline.operators import audit, features as FT, metrics, models
 from pitchline.plans import enrichment as E
 from pitchline.plans.landed import Landed
-from pitchline.session import checkpoint_root, cut_lineage
-
-
-def model_dir(spark: SparkSession, root: str, name: str) -> str:
-    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/models/{name}/{key}"
+from pitchline.plans.saved_models import (Preparation, load_forests, load_network, model_path, save_forests,
+                                          save_network)
+from pitchline.session import cut_lineage
+from pitchline.sources.tables import current_version
 
 
 def final_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -67,24 +62,37 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------- datasets
 
-def regression_tables(final: DataFrame, keep_leaky: bool = False) -> tuple[DataFrame, list[str]]:
-    """Regression rows with ``split``: scaled numeric features (medians and scales fitted on train),
-    indicators over both splits, unscaled target ``TotalRuns``, and the odds columns on test rows only.
+def regression_split(final: DataFrame) -> DataFrame:
+    """Regression rows with engineered columns and ``split``, not yet filled, scaled or encoded."""
+    return cut_lineage(FT.train_test_split(cut_lineage(FT.regression_features(final)), test_share=0.2))
 
-    ``Differential`` contains the target, so it is left out unless ``keep_leaky``.
-    """
+
+def fit_regression(split: DataFrame, keep_leaky: bool = False) -> Preparation:
+    """Medians and scales from the train rows, levels from both splits."""
     numeric = FT.REGRESSION_NUMERIC + (["Differential"] if keep_leaky else [])
-    rows = cut_lineage(FT.regression_features(final))
-    split = cut_lineage(FT.train_test_split(rows, test_share=0.2))
     train = split.filter(F.col("split") == "train")
     medians = FT.fit_medians(train, numeric)
-    stats = FT.fit_scaler(train, medians)
     levels = FT.fit_levels(split, FT.REGRESSION_CATEGORIES)
-    prepared = FT.scale(FT.impute(split, medians), stats)
+    return Preparation(numeric + [f"{c}_{level}" for c, found in levels.items() for level in found], medians, levels,
+                       FT.fit_scaler(train, medians))
+
+
+def prepare_regression(split: DataFrame, fitted: Preparation) -> DataFrame:
+    """Regression rows as the model reads them, with the unscaled target and, on test rows, the odds columns."""
+    prepared = FT.scale(FT.impute(split, fitted.medians), fitted.scales)
     odds = [F.when(F.col("split") == "test", F.col(c)).alias(c) for c in FT.ODDS_COLUMNS]
-    table = FT.one_hot(prepared.select("id", "split", *numeric, *FT.REGRESSION_CATEGORIES, "TotalRuns", *odds), levels)
-    feats = numeric + [c for c in table.columns if any(c.startswith(f"{k}_") for k in FT.REGRESSION_CATEGORIES)]
-    return table, feats
+    return FT.one_hot(prepared.select("id", "split", *fitted.medians, *fitted.levels, "TotalRuns", *odds), fitted.levels)
+
+
+def regression_tables(final: DataFrame, keep_leaky: bool = False) -> tuple[DataFrame, list[str]]:
+    """Regression rows with ``split``: scaled numeric features (medians and scales fitted on train),
+    indicators over both splits, unscaled target ``TotalRuns``, and the odds columns on test rows only.
+
+    ``Differential`` contains the target, so it is left out unless ``keep_leaky``.
+    """
+    split = regression_split(final)
+    fitted = fit_regression(split, keep_leaky)
+    return prepare_regression(split, fitted), fitted.features
 
 
 def regression_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -142,23 +150,18 @@ def classifier_dataset(spark: SparkSession, root: str) -> DataFrame:
 def fit_forests(spark: SparkSession, root: str) -> DataFrame:
     """Train, evaluate and save one forest per cohort; returns the metrics table."""
     final = cut_lineage(FT.model_mode(E.final_table(Landed(spark, root))))
-    split = FT.stratified_split(final.select("id", "cohort", "label"), ["cohort"], "label", test_share=0.1)
-    results = []
-    base = model_dir(spark, root, "forest")
-    for cohort in ("Main", "IndoorExtras"):
+    split = cut_lineage(FT.stratified_split(final.select("id", "cohort", "label"), ["cohort"], "label", test_share=0.1)
+                        .select("id", "split"))
+    results, forests = [], {}
+    for cohort in COHORTS:
         table, feats, levels, medians = classifier_tables(final, cohort)
-        rows = table.join(split.select("id", "split"), "id")
+        rows = table.join(split, "id")
         train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
         n_train, n_test = train.count(), test.count()
         if n_train == 0:
             continue
         model = models.train_forest(train, feats)
-        model.write().overwrite().save(f"{base}/{cohort}/model")
-        meta = ([("feature", f, None, float(i)) for i, f in enumerate(feats)]
-                + [("median", f, None, float(m)) for f, m in medians.items()]
-                + [("level", c, lvl, float(i)) for c, lv in levels.items() for i, lvl in enumerate(lv)])
-        spark.createDataFrame(meta, "kind string, name string, level string, value double") \
-            .write.mode("overwrite").parquet(f"{base}/{cohort}/meta")
+        forests[cohort] = (model, Preparation(feats, medians, levels))
         counts = train.groupBy("label").count().collect()
         n1 = sum(r["count"] for r in counts if r["label"] == 1)
         majority = 1 if n1 > n_train - n1 else 0
@@ -171,6 +174,7 @@ def fit_forests(spark: SparkSession, root: str) -> DataFrame:
         results.append((cohort, n_train, n_test, acc(scored_train), acc(scored_test) if n_test else None,
                         test_stats["baseline"], test_stats["brier"],
                         metrics.roc_auc(scored_test) if n_test else None))
+    save_forests(spark, model_path(spark, root, "forest"), forests, split)
     return spark.createDataFrame(results, "cohort string, n_train bigint, n_test bigint, train_accuracy double, "
                                           "test_accuracy double, baseline_accuracy double, brier double, auc double")
 
@@ -180,106 +184,135 @@ def train_over_under_forest(spark: SparkSession, root: str) -> DataFrame:
     return fit_forests(spark, root)
 
 
-def load_forest(spark: SparkSession, root: str, cohort: str):
-    base = f"{model_dir(spark, root, 'forest')}/{cohort}"
-    model = PipelineModel.load(f"{base}/model")
-    meta = spark.read.parquet(f"{base}/meta").collect()
-    feats = [r["name"] for r in sorted((r for r in meta if r["kind"] == "feature"), key=lambda r: r["value"])]
-    medians = {r["name"]: r["value"] for r in meta if r["kind"] == "median"}
-    levels: dict[str, list[str]] = {c: [] for c in FT.CLASSIFIER_CATEGORIES}
-    for r in sorted((r for r in meta if r["kind"] == "level"), key=lambda r: (r["name"], r["value"])):
-        levels[r["name"]].append(r["level"])
-    return model, feats, medians, levels
-
-
-def _has_forest(spark: SparkSession, root: str, cohort: str) -> bool:
-    """Whether a cohort's forest is saved. Any other fault than a missing path is raised."""
-    try:
-        spark.read.parquet(f"{model_dir(spark, root, 'forest')}/{cohort}/meta")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-    return True
-
-
-def _ensure_forests(spark: SparkSession, root: str) -> list[str]:
-    """Cohorts with a saved forest, after training them if none has one."""
-    if not any(_has_forest(spark, root, cohort) for cohort in COHORTS):
-        fit_forests(spark, root).collect()
-    return [cohort for cohort in COHORTS if _has_forest(spark, root, cohort)]
+def saved_forests(spark: SparkSession, root: str):
+    """The saved forests and their split, after training them if none was ever saved."""
+    path = model_path(spark, root, "forest")
+    if current_version(spark, path) is None:
+        fit_forests(spark, root)
+    return load_forests(spark, path)
 
 
 def forest_feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Every classifier feature of each cohort's saved forest with its importance and rank."""
     rows = []
-    for cohort in _ensure_forests(spark, root):
-        model, feats, _, _ = load_forest(spark, root, cohort)
-        ranked = sorted(models.importance_table(model, feats), key=lambda t: (-t[1], t[0]))
+    for cohort, (model, fitted) in saved_forests(spark, root)[0].items():
+        ranked = sorted(models.importance_table(model, fitted.features), key=lambda t: (-t[1], t[0]))
         rows += [(cohort, f, imp, k + 1) for k, (f, imp) in enumerate(ranked)]
     return spark.createDataFrame(rows, "cohort string, feature string, importance double, rank int")
 
 
+def pick(p: Column) -> Column:
+    """The side to bet on at a probability of Over; null without one."""
+    return F.when(p > 0.5, "Over").when(p.isNotNull(), "Under")
+
+
+def over_probability(rows: DataFrame, forests: dict) -> DataFrame:
+    """``id, p``: the probability of Over for rows of the final table, by the forest of their cohort.
+
+    Levels and medians are those saved with the forest. Rows of a cohort without a forest are left out.
+    """
+    found = rows.sparkSession.createDataFrame([], "id string, p double")
+    for cohort, (model, fitted) in forests.items():
+        table = classifier_tables(rows, cohort, levels=fitted.levels, medians=fitted.medians)[0]
+        aligned = table.select("id", *[x.alias(f) for x, f in zip(fitted.inputs(table), fitted.features)])
+        found = found.unionByName(models.forest_probability(model, aligned, fitted.features).select("id", "p"))
+    return found
+
+
 def predict_upcoming_games(spark: SparkSession, root: str) -> DataFrame:
     """Unsettled final rows scored by their cohort's saved forest: Pick and P_Over."""
-    saved = _ensure_forests(spark, root)
-    final = E.final_table(Landed(spark, root)).filter(F.col("Outcome").isNull())
-    parts = []
-    for cohort in COHORTS:
-        if cohort not in saved:
-            if not final.filter(F.col("cohort") == cohort).isEmpty():
-                raise ValueError(f"no forest is saved for the {cohort} games to score")
-            continue
-        model, feats, medians, levels = load_forest(spark, root, cohort)
-        table, _, _, _ = classifier_tables(final, cohort, levels=levels, medians=medians)
-        aligned = table.select("id", *[F.col(f"`{f}`") if f in table.columns else F.lit(0.0).alias(f) for f in feats])
-        scored = models.forest_probability(model, aligned, feats)
-        parts.append(scored.select("id", F.lit(cohort).alias("cohort"),
-                                   F.when(F.col("p") > 0.5, "Over").otherwise("Under").alias("Pick"),
-                                   F.col("p").alias("P_Over")))
-    if not parts:
-        return spark.createDataFrame([], "id string, cohort string, Pick string, P_Over double")
-    return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+    forests, _ = saved_forests(spark, root)
+    final = cut_lineage(E.final_table(Landed(spark, root)).filter(F.col("Outcome").isNull()))
+    lacking = [r["cohort"] for r in final.select("cohort").distinct().collect() if r["cohort"] not in forests]
+    if lacking:
+        raise ValueError(f"no forest is saved for the {', '.join(lacking)} games to score")
+    return (final.select("id", "cohort").join(over_probability(final, forests), "id")
+            .select("id", "cohort", pick(F.col("p")).alias("Pick"), F.col("p").alias("P_Over")))
+
+
+def score_scheduled_games(spark: SparkSession, root: str) -> DataFrame:
+    """Games still to be played with their park, the latest line, the weather and the forest's pick.
+
+    Without a line or weather a game is scored on what is known. Where a cohort has no forest there is no pick.
+    """
+    forests, _ = saved_forests(spark, root)
+    games = cut_lineage(E.scheduled_events(Landed(spark, root)))
+    scored = games.join(over_probability(games, forests), "id", "left")
+    return scored.select(
+        "id", "commence_time", "home_team", "away_team", "GameID", "StadiumID", "cohort", "TotalRunsLine",
+        "TotalOverOdds", "TotalUnderOdds", "Temp_F", "WindCategory", pick(F.col("p")).alias("Pick"), F.col("p").alias("P_Over"))
+
+
+def betting_returns(spark: SparkSession, root: str) -> DataFrame:
+    """What flat stakes on every Over, on every Under or on the forest's picks would have returned per cohort and season.
+
+    The forest bets only on games that it was not trained on, by the split saved with it.
+    """
+    forests, split = saved_forests(spark, root)
+    final = cut_lineage(E.final_table(Landed(spark, root)).filter(F.col("Outcome").isNotNull()))
+    unseen = final.join(split.filter("split = 'test'").select("id"), "id", "left_semi")
+    picked = final.join(over_probability(unseen, forests), "id", "left").withColumn("pick", pick(F.col("p")))
+    return returns_by_season(picked)
+
+
+def returns_by_season(picked: DataFrame) -> DataFrame:
+    """Bets, returns and yield per strategy for settled final rows with ``pick`` ('Over', 'Under' or null).
+
+    A bet needs a price for its side and stakes 100, as the payouts do. The yield is null without bets.
+    """
+    bets = {
+        "over": F.when(F.col("TotalOverOdds").isNotNull(), F.col("OverPayout")),
+        "under": F.when(F.col("TotalUnderOdds").isNotNull(), F.col("UnderPayout")),
+    }
+    bets["forest"] = F.when(F.col("pick") == "Over", bets["over"]).when(F.col("pick") == "Under", bets["under"])
+    sums = picked.groupBy("cohort", F.year("commence_time").alias("season")).agg(*[
+        x for name, bet in bets.items() for x in (F.count(bet).alias(f"n_{name}"),
+                                                  F.coalesce(F.sum(bet), F.lit(0.0)).alias(f"returned_{name}"))])
+    return sums.select("cohort", "season", *[
+        x for name in bets for x in (F.col(f"n_{name}"), F.col(f"returned_{name}"),
+                                     (F.try_divide(F.col(f"returned_{name}"), STAKE * F.col(f"n_{name}")) - 1).alias(f"yield_{name}"))])
 
 
 # ---------------------------------------------------------------------------------------- network
 
-def _network_inputs(table: DataFrame, feats: list[str]) -> DataFrame:
-    return table.withColumn("x", F.array(*[F.col(f"`{f}`").cast("double") for f in feats])) \
-        .withColumn("y", F.col("TotalRuns").cast("double"))
+def _network_inputs(table: DataFrame, fitted: Preparation) -> DataFrame:
+    return table.select("id", "split", F.array(*fitted.inputs(table)).alias("x"), F.col("TotalRuns").cast("double").alias("y"),
+                        "TotalRunsLine")
 
 
-def fit_network(spark: SparkSession, root: str):
-    table, feats = regression_tables(final_rows(spark, root))
-    data = cut_lineage(_network_inputs(table, feats).select("id", "split", "x", "y", "TotalRunsLine"))
+def fit_network(spark: SparkSession, root: str) -> list[dict]:
+    """Train the network on the regression rows and save it with the preparation of its inputs; returns its history."""
+    split = regression_split(final_rows(spark, root))
+    fitted = fit_regression(split)
+    data = cut_lineage(_network_inputs(prepare_regression(split, fitted), fitted))
     train = data.filter((F.col("split") == "train") & F.col("y").isNotNull())
     held = FT.take_first_by_hash(train, "id", lambda totals: {g: FT.test_rows(0.2, n) for g, n in totals.items()},
                                  seed=7, flag="val")
     val, fit = held.filter(F.col("val")), held.filter(~F.col("val"))
-    best, history = models.train_network(fit, val, len(feats))
-    base = model_dir(spark, root, "regressor")
-    models.weights_table(spark, best).write.mode("overwrite").parquet(f"{base}/weights")
-    return data, best, history
+    best, history = models.train_network(fit, val, len(fitted.features))
+    save_network(spark, model_path(spark, root, "regressor"), best, fitted)
+    return history
 
 
 def train_runs_regressor(spark: SparkSession, root: str) -> DataFrame:
     """Epoch history of the data-parallel network: losses and the best (restored) epoch."""
-    _, _, history = fit_network(spark, root)
+    history = fit_network(spark, root)
     return spark.createDataFrame([(h["epoch"], h["train_loss"], h["val_loss"], h["is_best"]) for h in history],
                                  "epoch int, train_loss double, val_loss double, is_best boolean")
 
 
+def predict_runs(split: DataFrame, weights, fitted: Preparation) -> DataFrame:
+    """Regression rows with ``prediction``. Rows may hold parks or other levels that the network never saw."""
+    return models.score_network(_network_inputs(prepare_regression(split, fitted), fitted), weights)
+
+
 def evaluate_runs_regressor(spark: SparkSession, root: str) -> DataFrame:
     """Test-row error, picks against the line, probability quality and ROC area of the saved network."""
-    base = model_dir(spark, root, "regressor")
-    table, feats = regression_tables(final_rows(spark, root))
-    data = _network_inputs(table, feats).select("id", "split", "x", "y", "TotalRunsLine")
-    try:
-        weights = models.weights_from_table(spark.read.parquet(f"{base}/weights"))
-    except Exception:
-        _, weights, _ = fit_network(spark, root)
-    test = models.score_network(data.filter(F.col("split") == "test"), weights)
-    return evaluate_predictions(test)
+    path = model_path(spark, root, "regressor")
+    if current_version(spark, path) is None:
+        fit_network(spark, root)
+    split = regression_split(final_rows(spark, root))
+    return evaluate_predictions(predict_runs(split.filter(F.col("split") == "test"), *load_network(spark, path)))
 
 
 def evaluate_predictions(test: DataFrame) -> DataFrame:

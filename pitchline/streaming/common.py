@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchline.schemas import RAW
 from pitchline.session import prepare
+from pitchline.sources.tables import parquet_exists
 
 
 def feed_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,17 +19,9 @@ def feed_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def ensure_table(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty table at ``path`` so that the first batch's anti-join has something to read."""
-    if not table_exists(spark, path):
+    if not parquet_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Continuous hourly readings per place: an upsert where a later reply's reading of an hour wins."""
+"""Continuous hourly readings per place, where a later reply's reading of an hour wins."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.sources.weather import READING_COLUMNS, weather_readings
-from pitchline.session import checkpoint_root
-from pitchline.streaming.common import feed_stream, run_available, table_exists
+from pitchline.streaming.common import feed_stream, run_available
 
 KEY = ["latitude", "longitude", "units", "hour"]
 
@@ -18,29 +17,18 @@ def _latest(readings: DataFrame) -> DataFrame:
             .select(*KEY, "r.*"))
 
 
-def upsert_batch_readings(batch: DataFrame, table: str) -> None:
-    """Merge the batch's readings into the table, rewriting only the (units, day) partitions it touches.
-
-    The merged partitions are checkpointed before they overwrite the table, so the write never reads
-    the files it replaces.
-    """
-    spark = batch.sparkSession
-    fresh = _latest(weather_readings(batch)).withColumn("day", F.to_date("hour"))
-    if table_exists(spark, table):
-        touched = fresh.select("units", "day").distinct()
-        old = spark.read.parquet(table).join(touched, ["units", "day"], "left_semi")
-        fresh = _latest(old.drop("day").unionByName(fresh.drop("day"))).withColumn("day", F.to_date("hour"))
-    checkpoint_root(spark)
-    merged = fresh.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("units", "day").parquet(table))
+def append_batch_readings(batch: DataFrame, table: str) -> None:
+    """Add the batch's readings, one per hour. Readers pick the latest, so a batch that runs twice does no harm and
+    nothing stored is ever rewritten."""
+    _latest(weather_readings(batch)).write.mode("append").partitionBy("units").parquet(table)
 
 
 def weather_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> None:
     run_available(feed_stream(spark, source, "weather_feed", max_files_per_trigger),
-                  lambda df, _: upsert_batch_readings(df, table), checkpoint)
+                  lambda df, _: append_batch_readings(df, table), checkpoint)
 
 
 def stored_readings(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*KEY, *READING_COLUMNS)
+    """The latest reading of every place, unit system and hour."""
+    return _latest(spark.read.parquet(table)).select(*KEY, *READING_COLUMNS)

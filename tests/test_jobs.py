@@ -3,26 +3,27 @@
 from pyspark.sql import functions as F
 
 from pitchline.plans import jobs, study
+from pitchline.sources.tables import read_table
 
 
 def test_enrichment_jobs_write_and_repair(spark, small, tmp_path):
     out = str(tmp_path / "study")
     counts = jobs.build_final_table(spark, small, out)
-    final = spark.read.parquet(f"{out}/final")
+    final = read_table(spark, f"{out}/final")
     assert counts["final"] == final.count() == study.build_final_table(spark, small).count()
     assert final.groupBy("id").count().filter("count > 1").count() == 0
-    events = spark.read.parquet(f"{out}/events").count()
-    routed = spark.read.parquet(f"{out}/routed")
+    events = read_table(spark, f"{out}/events").count()
+    routed = read_table(spark, f"{out}/routed")
     assert routed.count() == events
     # every stored event is in final, Extras or Old, or has no start time
-    placed = (final.count() + spark.read.parquet(f"{out}/extras").count() + spark.read.parquet(f"{out}/old").count()
+    placed = (final.count() + read_table(spark, f"{out}/extras").count() + read_table(spark, f"{out}/old").count()
               + routed.filter(F.col("commence_time").isNull() & F.col("cohort").isin("Main", "IndoorExtras")).count())
     assert placed == events
     again = jobs.ingest_events(spark, small, out)
     assert again["kept"] == 0 and again["stored_after"] == events
-    before = spark.read.parquet(f"{out}/priced").orderBy("id").collect()
+    before = read_table(spark, f"{out}/priced").orderBy("id").collect()
     rep = jobs.repair_priced(spark, small, out)
-    after = spark.read.parquet(f"{out}/priced").orderBy("id").collect()
+    after = read_table(spark, f"{out}/priced").orderBy("id").collect()
     assert rep["rows"] == len(before) == len(after)
     assert jobs.weather_report_tables(spark, out)["stats_by_wind"] > 0
     vr = jobs.venue_season_report(spark, small, out)

@@ -1,11 +1,14 @@
 """Models on small made-up rows with a planted signal."""
 
+import datetime as dt
 import math
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from pitchline.operators import models
+from pitchline.plans import modeling, saved_models
 
 
 def test_network_learns_planted_signal_and_follows_early_stopping(spark):
@@ -20,8 +23,6 @@ def test_network_learns_planted_signal_and_follows_early_stopping(spark):
     assert history[-1]["epoch"] in (best_epoch + 5, 40)
     assert min(h["val_loss"] for h in history) < 0.25 * baseline
     assert math.isclose(models.network_mse(val, best), min(h["val_loss"] for h in history), rel_tol=1e-9)
-    saved = models.weights_from_table(models.weights_table(spark, best))
-    assert all(a.shape == b.shape for a, b in zip(saved, best))
 
 
 def test_forest_importances_and_reload(spark, tmp_path):
@@ -44,3 +45,56 @@ def test_forest_reads_names_with_dots(spark):
     model = models.train_forest(df, ["Park_St. X", "wind"], num_trees=3)
     scored = models.forest_probability(model, df, ["Park_St. X", "wind"])
     assert scored.columns == [*df.columns, "p"] and all((r.p > 0.5) == (r.label == 1) for r in scored.collect())
+
+
+def final_rows(spark, parks):
+    """Final-table rows in which runs depend on the temperature alone."""
+    rows = [(f"g{i}", dt.datetime(2024, 1 + i % 12, 1 + i % 28), park, i % 2, 50.0 + i % 40, 10.0 * (i % 36), (i % 40) // 4, 8.5)
+            for i, park in enumerate(parks)]
+    df = spark.createDataFrame(rows, "id string, commence_time timestamp, StadiumID int, is_indoor int, Temp_F double, "
+                                     "WindDir double, TotalRuns int, TotalRunsLine double")
+    numbers = ["Pressure_msl", "RelHumidity", "DewPoint", "ApparentTemp", "WindGusts_mph", "WindVector", "Precipitation",
+               "CompassBearing", "WindSpeed_mph", "TotalOverOdds", "TotalUnderOdds", "OverPayout", "UnderPayout"]
+    return df.withColumns({c: F.lit(1.0) for c in numbers} | {c: F.lit("s") for c in ("Sportbook", "Outcome")})
+
+
+def test_a_saved_network_scores_parks_it_never_saw(spark, tmp_path):
+    path = str(tmp_path / "network")
+    assert saved_models.load_network(spark, path) is None
+    known = modeling.regression_split(final_rows(spark, [1 + i % 3 for i in range(60)]))
+    fitted = modeling.fit_regression(known)
+    weights = models.init_weights(len(fitted.features))
+    saved_models.save_network(spark, path, weights, fitted)
+    loaded, prepared = saved_models.load_network(spark, path)
+    assert prepared == fitted and all(np.array_equal(a, b) for a, b in zip(weights, loaded))
+    before = {r.id: r.prediction for r in modeling.predict_runs(known, loaded, prepared).collect()}
+    # Parks 0 and 9 are new and change which indicators a fresh fit would make; known rows keep their scores.
+    grown = modeling.regression_split(final_rows(spark, [1 + i % 3 for i in range(60)] + [0, 9]))
+    after = {r.id: r.prediction for r in modeling.predict_runs(grown, loaded, prepared).collect()}
+    assert len(after) == 62 and all(math.isclose(after[i], p) for i, p in before.items())
+
+
+def test_weights_are_averaged_by_rows_and_batches_stay_apart(spark):
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(50, 2)), rng.normal(size=50)
+    start = models.init_weights(2)
+    w, n, loss, steps = models.local_adam_epoch(start, iter([(x[:20], y[:20]), (x[20:], y[20:])]), batch=10)
+    assert (n, steps) == (50, 5) and loss > 0 and all(a.shape == b.shape for a, b in zip(start, w))
+    assert models.local_adam_epoch(start, iter([]))[1] == 0
+
+
+def test_flat_stakes_return_the_payout_of_their_side(spark):
+    at = dt.datetime(2024, 5, 1)
+    rows = [("M", at, 2.0, 1.8, 200.0, 0.0, "Over"), ("M", at, None, 1.8, 0.0, 180.0, "Over"), ("M", at, 2.0, 1.8, 100.0, 100.0, None),
+            ("M", at, 2.0, None, 200.0, 0.0, "Under"), ("M", at.replace(year=2023), None, None, 0.0, 0.0, None)]
+    df = spark.createDataFrame(rows, "cohort string, commence_time timestamp, TotalOverOdds double, TotalUnderOdds double, "
+                                     "OverPayout double, UnderPayout double, pick string")
+    found = {r.season: tuple(r)[2:] for r in modeling.returns_by_season(df).collect()}
+    assert [round(v, 9) for v in found[2024]] == [3, 500.0, round(5 / 3 - 1, 9), 3, 280.0, round(2.8 / 3 - 1, 9), 1, 200.0, 1.0]
+    assert found[2023] == (0, 0.0, None, 0, 0.0, None, 0, 0.0, None)
+
+
+def test_a_forest_of_one_class_never_picks_the_other(spark):
+    df = spark.createDataFrame([(float(i), 0) for i in range(20)], "a double, label int")
+    model = models.train_forest(df, ["a"], num_trees=2)
+    assert {r.p for r in models.forest_probability(model, df, ["a"]).collect()} == {0.0}

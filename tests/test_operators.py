@@ -3,10 +3,11 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from pitchline.operators import audit, features as FT, metrics, reports
-from pitchline.operators.asof import snapshot_at
+from pitchline.operators import audit, columns, features as FT, metrics, reports
+from pitchline.operators.asof import snapshot_at, snapshots_at_times
 from pitchline.operators.matching import match_events_to_games
 from pitchline.operators.routing import attach_venues_and_route, cutoff_split
 from pitchline.operators.weather_join import game_window_weather, weighted_play_weather
@@ -113,6 +114,49 @@ def test_splits_have_exact_sizes(spark):
     assert sum(counts.values()) == 2 and counts.get(0) == 1 and counts.get(1) == 1
 
 
+def test_refined_selection_takes_the_first_rows_in_hash_order(spark):
+    df = spark.range(3000).select(F.concat(F.lit("k"), "id").alias("id"), (F.col("id") % 3 == 0).alias("g")).withColumn(
+        "g", F.when(F.col("g"), F.lit("a")))  # two groups, one of them null
+    quotas = {("a",): 613, (None,): 0}
+    coarse = FT.take_first_by_hash(df, "id", quotas, ["g"])
+    fine = FT.take_first_by_hash(df, "id", quotas, ["g"], sorted_rows=0)
+    taken = {r.id for r in coarse.filter("_take").collect()}
+    assert len(taken) == 613 and taken == {r.id for r in fine.filter("_take").collect()}
+    assert coarse.count() == fine.count() == 3000
+    order = sorted((r.h % (1 << 64), r.id) for r in df.filter("g = 'a'").select("id", F.xxhash64(F.lit(42), "id").alias("h")).collect())
+    assert taken == {i for _, i in order[:613]}
+    same = spark.createDataFrame([("x",)] * 50, "id string")
+    assert FT.take_first_by_hash(same, "id", {(): 7}, sorted_rows=3).filter("_take").count() == 7
+    assert FT.take_first_by_hash(same, "id", {(): 50}, sorted_rows=3).filter("_take").count() == 50
+
+
+def test_feature_roles_depend_on_the_lists_alone(spark):
+    texts = [" 7.5 ", "-3", "1e2", "", "N/A", "NaN", "Infinity", "1e999", "1d", "0x1", "\u00a012\t", ".5", "5.", None]
+    df = spark.createDataFrame([(i, t, t, 12345678901) for i, t in enumerate(texts)], "k int, a string, b string, c long")
+    rows = columns.assign_feature_roles(df, ["a", "c"], keys=["k"]).orderBy("k").collect()
+    assert [r.b for r in rows] == [7.5, -3.0, 100.0, None, None, None, None, None, None, None, 12.0, 0.5, 5.0, None]
+    assert [r.a for r in rows] == texts and rows[0].c == "12345678901"
+
+
+def test_conform_and_drop_empty_columns(spark):
+    df = spark.createDataFrame([(1, None, "x"), (2, None, None)], "a int, b string, c string")
+    assert columns.drop_empty_columns(df).columns == ["a", "c"]
+    out = columns.conform_columns(df, add={"d": "double"}, reset={"c": "int"}, drop=["b", "z"], require=["a"])
+    assert out.dtypes == [("a", "int"), ("c", "int"), ("d", "double")] and [tuple(r) for r in out.collect()] == [(1, None, None), (2, None, None)]
+    with pytest.raises(ValueError):
+        columns.conform_columns(df, require=["q"])
+
+
+def test_snapshots_at_many_times_match_the_single_lookup(spark):
+    replies = spark.createDataFrame([(i, f"e{i % 3}", T(2024, 6, 1, 10 + i % 7, 0), f"q{i}") for i in range(40)],
+                                    "payload_seq long, event_id string, snapshot_ts timestamp, q string")
+    times = [(f"e{e}", T(2024, 6, 1, h, m)) for e in range(4) for h in range(9, 18) for m in (0, 30)]
+    found = snapshots_at_times(spark.createDataFrame(times, "id string, at timestamp"), replies, ["q"])
+    got = {(r.id, r.at): (r.snapshot_ts, r.q) for r in found.collect()}
+    single = snapshot_at(spark.createDataFrame(times, "id string, commence_time timestamp"), replies, ["q"])
+    assert got == {(r.id, r.commence_time): (r.snapshot_ts, r.q) for r in single.collect()} and len(got) == len(times)
+
+
 def test_median_scaler_and_indicators(spark):
     df = spark.createDataFrame([(1.0, "b"), (2.0, "a"), (3.0, None), (4.0, "b")], "x double, c string")
     med = FT.fit_medians(df, ["x"])
