@@ -13,6 +13,7 @@ from pitchline.operators.pricing import settle_quotes
 from pitchline.operators.routing import PRICING_CUTOFF
 from pitchline.plans import enrichment as E
 from pitchline.plans import jobs
+from pitchline.plans.feeds import INGEST_EVENT_FEED_SQL
 from pitchline.plans.landed import Landed
 from pitchline.session import cut_lineage, scratch_path
 from pitchline.sources.schedule import parse_schedule_feed
@@ -57,3 +58,36 @@ def resettle_same_day_games(spark: SparkSession, root: str) -> DataFrame:
         "id", "commence_time", F.col("FirstGameID").alias("OldGameID"), "GameID", "HomeScore", "AwayScore",
         F.col("FirstTotalRuns").alias("OldTotalRuns"), "TotalRuns", "TotalRunsLine",
         settle(F.col("FirstTotalRuns"), F.col("TotalRunsLine")).alias("OldOutcome"), "Outcome", "OverPayout", "UnderPayout")
+
+
+# Events that another game of the same teams and date started nearer to: id, OldGameID, GameID and total runs of both.
+# A DuckDB statement over the landed tables; tests/test_reference_sql.py compares it with the Spark query.
+SAME_DAY_GAMES_SQL = f"""
+WITH listed AS (
+    SELECT payload_seq, date_pos, unnest(json_extract(d, '$.games[*]')) AS g,
+           generate_subscripts(json_extract(d, '$.games[*]'), 1) AS game_pos
+    FROM (SELECT payload_seq, unnest(json_extract(body, '$.dates[*]')) AS d,
+                 generate_subscripts(json_extract(body, '$.dates[*]'), 1) AS date_pos
+          FROM schedule_feed WHERE http_status = 200 AND json_valid(body))
+), games AS (
+    SELECT (payload_seq, date_pos, game_pos) AS landed, CAST(json_extract(g, '$.gamePk') AS BIGINT) AS pk,
+           try_strptime(json_extract_string(g, '$.gameDate'), '%Y-%m-%dT%H:%M:%SZ') AS ts,
+           json_extract_string(g, '$.teams.home.team.name') AS home, json_extract_string(g, '$.teams.away.team.name') AS away,
+           CAST(json_extract(g, '$.teams.home.score') AS INT) + CAST(json_extract(g, '$.teams.away.score') AS INT) AS runs
+    FROM listed
+), plain AS (
+    SELECT *, [trim(regexp_replace(regexp_replace(lower(t), '[^\\p{{L}}\\p{{N}}_\\s]', '', 'g'), '\\s+', ' ', 'g')) FOR t IN [home, away]] AS teams
+    FROM games WHERE home IS NOT NULL AND away IS NOT NULL AND ts IS NOT NULL
+), events AS (
+    SELECT id, commence_time,
+           [trim(regexp_replace(regexp_replace(lower(t), '[^\\p{{L}}\\p{{N}}_\\s]', '', 'g'), '\\s+', ' ', 'g')) FOR t IN [home_team, away_team]] AS teams
+    FROM ({INGEST_EVENT_FEED_SQL}) WHERE home_team IS NOT NULL AND away_team IS NOT NULL
+), chosen AS (
+    SELECT id, arg_min_null(pk, landed) AS OldGameID, arg_min_null(runs, landed) AS OldTotalRuns,
+           arg_min_null(pk, (abs(epoch_us(ts) - epoch_us(commence_time)), landed)) AS GameID,
+           arg_min_null(runs, (abs(epoch_us(ts) - epoch_us(commence_time)), landed)) AS TotalRuns
+    FROM events JOIN plain ON CAST(ts AS DATE) = CAST(commence_time AS DATE) AND list_sort(events.teams) = list_sort(plain.teams)
+    GROUP BY id
+)
+SELECT id, OldGameID, GameID, OldTotalRuns, TotalRuns FROM chosen WHERE OldGameID <> GameID
+"""

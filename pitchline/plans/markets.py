@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchline.operators import markets
 from pitchline.operators.asof import snapshot_at, snapshots_at_times
 from pitchline.plans import enrichment as E
+from pitchline.plans.feeds import INGEST_EVENT_FEED_SQL
 from pitchline.plans.landed import Landed
 from pitchline.sources.odds import book_quotes, first_complete_quote, odds_replies
 
@@ -46,3 +47,48 @@ def best_market_prices(spark: SparkSession, root: str) -> DataFrame:
     """The best Over and Under price at first pitch for each event and line, and what backing both would cost."""
     landed = Landed(spark, root)
     return markets.best_prices(snapshot_at(E.events_table(landed), _replies(landed), ["books"]))
+
+
+# ------------------------------------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables registered as views under their names. tests/test_reference_sql.py compares
+# them with the Spark queries.
+
+# Each bookmaker's line in every snapshot: event_id, ts, book, line.
+BOOK_LINES_SQL = """
+    SELECT event_id, ts, book, line FROM (
+        SELECT event_id, ts, book, line, row_number() OVER (PARTITION BY event_id, ts, book ORDER BY book_pos, market_pos) AS nth
+        FROM (
+            SELECT event_id, ts, book, book_pos, market_pos,
+                   arg_min_null(CAST(json_extract(o, '$.point') AS DOUBLE), outcome_pos)
+                       FILTER (json_extract_string(o, '$.name') = 'Over') AS line
+            FROM (
+                SELECT *, unnest(json_extract(m, '$.outcomes[*]')) AS o,
+                       generate_subscripts(json_extract(m, '$.outcomes[*]'), 1) AS outcome_pos
+                FROM (
+                    SELECT event_id, ts, json_extract_string(b, '$.key') AS book, book_pos, unnest(json_extract(b, '$.markets[*]')) AS m,
+                           generate_subscripts(json_extract(b, '$.markets[*]'), 1) AS market_pos
+                    FROM (
+                        SELECT event_id, ts, unnest(json_extract(body, '$.data.bookmakers[*]')) AS b,
+                               generate_subscripts(json_extract(body, '$.data.bookmakers[*]'), 1) AS book_pos
+                        FROM (
+                            SELECT DISTINCT ON (event_id, ts) event_id, ts, body FROM (
+                                SELECT *, try_strptime(json_extract_string(body, '$.timestamp'), '%Y-%m-%dT%H:%M:%SZ') AS ts
+                                FROM odds_feed WHERE http_status = 200 AND odds_format = 'decimal' AND json_valid(body)
+                                  AND json_type(body, '$.data') = 'OBJECT')
+                            WHERE ts IS NOT NULL ORDER BY event_id, ts, payload_seq)))
+                WHERE json_extract_string(m, '$.key') = 'totals')
+            GROUP BY event_id, ts, book, book_pos, market_pos
+            HAVING count(*) FILTER (json_extract_string(o, '$.name') = 'Over') > 0
+               AND count(*) FILTER (json_extract_string(o, '$.name') = 'Under') > 0)
+        WHERE book IS NOT NULL)
+    WHERE nth = 1 AND line IS NOT NULL
+"""
+
+LINE_MOVEMENT_SQL = f"""
+SELECT id, book AS Sportbook, count(*) AS n_snapshots, min(ts) AS open_ts, arg_min(line, ts) AS open_line, max(ts) AS close_ts,
+       arg_max(line, ts) AS close_line, count(*) FILTER (line <> before) AS n_changes,
+       arg_max(line, ts) - arg_min(line, ts) AS line_move
+FROM (SELECT e.id, q.book, q.ts, q.line, lag(q.line) OVER (PARTITION BY e.id, q.book ORDER BY q.ts) AS before
+      FROM ({INGEST_EVENT_FEED_SQL}) e JOIN ({BOOK_LINES_SQL}) q ON q.event_id = e.id AND q.ts <= e.commence_time)
+GROUP BY id, book
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from pitchline.plans import feeds, study
+from pitchline.plans import corrections, feeds, markets, study
 
 CASES = {
     "parse_event_feed": (feeds.parse_event_feed, feeds.PARSE_EVENT_FEED_SQL),
@@ -19,6 +19,10 @@ CASES = {
     "venue_directory": (feeds.venue_directory, feeds.VENUE_DIRECTORY_SQL),
     "decimal_quotes": (feeds.decimal_quotes, feeds.DECIMAL_QUOTES_SQL),
     "odds_snapshot_at_first_pitch": (study.odds_snapshot_at_first_pitch, study.ODDS_SNAPSHOT_AT_FIRST_PITCH_SQL),
+    "line_movement": (markets.line_movement, markets.LINE_MOVEMENT_SQL),
+    "resettle_same_day_games": (
+        lambda spark, root: corrections.resettle_same_day_games(spark, root).select(
+            "id", "OldGameID", "GameID", "OldTotalRuns", "TotalRuns"), corrections.SAME_DAY_GAMES_SQL),
     "first_complete_quote": (study.first_complete_quote, study.FIRST_COMPLETE_QUOTE_SQL),
 }
 
