@@ -50,6 +50,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Documents as ``row``, a struct of all their columns, and ``key``, the hash of their text.
+
+    Joins and helper columns then never meet a column of the same name; ``row.*`` gives the documents back.
+    """
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("key"))
+
+
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of a stored table of few rows; a larger one stays a shuffled join."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

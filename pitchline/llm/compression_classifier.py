@@ -20,7 +20,6 @@ from pitchline.llm.common import stored
 
 #: Texts are compressed in pieces of this many bytes: within a long text, its own beginning would outweigh a dictionary.
 PIECE = 1024
-DICTIONARY_BYTES = 128 * 1024
 _LEVEL = 3
 
 
@@ -60,7 +59,11 @@ class CompressionClassifier:
     weights: tuple[float, ...]
 
     def score(self, text: Column) -> Column:
-        """Probability from 0 to 1 that a text is good. Null and empty texts score like the shortest ones."""
+        """Probability from 0 to 1 that a text is good. Null and empty texts score like the shortest ones.
+
+        Every text scores 0.5 if there was nothing to learn from."""
+        if not self.weights:
+            return F.lit(0.5)
         sizes = _sizes(text, self.good, self.bad)
         x, y = (F.least(F.greatest((sizes[name] - m) / s, F.lit(-4.0)), F.lit(4.0))
                 for name, m, s in zip(("difference", "share"), self.mean, self.spread))
@@ -68,6 +71,10 @@ class CompressionClassifier:
         return 1 / (1 + F.exp(-sum(w * t for w, t in zip(self.weights, terms))))
 
 
+#: The classifier of a table without labelled texts of both kinds.
+UNTAUGHT = CompressionClassifier(b"", b"", (), (), ())
+
+
 def _calibrate(features: np.ndarray, good: np.ndarray) -> tuple[tuple, tuple, tuple]:
     mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
     x, y = np.clip((features - mean) / spread, -4, 4).T
@@ -80,12 +87,14 @@ def _calibrate(features: np.ndarray, good: np.ndarray) -> tuple[tuple, tuple, tu
     return tuple(mean.tolist()), tuple(spread.tolist()), tuple(weights.tolist())
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 2000, text_bytes: int = 2000) -> CompressionClassifier:
+def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 2000,
+        dictionary_size: int = 128 * 1024) -> CompressionClassifier:
     """Fit on a sample of labelled documents: docs (doc_id, text), labels (doc_id, good: boolean).
 
-    At most ``rows_per_class`` rows of each class are drawn by a hash of their id. Half of them give up to
-    ``text_bytes`` characters each to the dictionaries; the other half, compressed whole, calibrate the score. Null ids
-    and labels are left out. With only one class there is nothing to learn, which is an error.
+    At most ``rows_per_class`` rows of each class are drawn by a hash of their id. Half of them make the dictionaries of
+    about ``dictionary_size`` characters: every text gives an equal share of its class's dictionary, from a random place.
+    The other half, compressed whole, calibrate the score. Null ids and labels are left out. Without texts of both
+    classes in both halves there is nothing to learn, and every text scores 0.5.
     """
     known = labels.where("doc_id is not null and good is not null").select(
         "doc_id", "good", F.xxhash64("doc_id").alias("draw"))
@@ -93,15 +102,18 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 2000, text_byt
         known.where("not good").orderBy("draw").limit(rows_per_class)), "classifier-sample")
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "classifier-texts")
     for_dictionary = F.col("draw") % 2 == 0
+    counted = {row["good"]: row["count"] for row in texts.where(for_dictionary).groupBy("good").count().collect()}
+    share = F.when(F.col("good"), dictionary_size // counted.get(True, 1)).otherwise(dictionary_size // counted.get(False, 1))
+    start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - share, F.lit(0)) + 1).cast("int") + 1
     dictionaries = {True: [], False: []}
-    for row in texts.where(for_dictionary).orderBy("draw").select("good", F.substring("text", 1, text_bytes)).collect():
+    for row in texts.where(for_dictionary).orderBy("draw").select("good", F.substring("text", start, share)).collect():
         dictionaries[row[0]].append((row[1] or "").encode("utf-8", "replace"))
     if not all(map(any, dictionaries.values())):
-        raise ValueError("labelled text of both classes is needed")
-    good, bad = (b"\n".join(dictionaries[kind])[:DICTIONARY_BYTES] for kind in (True, False))
+        return UNTAUGHT
+    good, bad = (b"\n".join(dictionaries[kind]) for kind in (True, False))
     rows = (texts.where(~for_dictionary).select("good", _sizes(F.col("text"), good, bad).alias("s"))
             .select(F.col("good").cast("double"), "s.difference", "s.share").collect())
-    if not rows:
-        raise ValueError("too few labelled texts to calibrate")
+    if len({row[0] for row in rows}) < 2:
+        return UNTAUGHT
     sample = np.array(rows, dtype=float)
     return CompressionClassifier(good, bad, *_calibrate(sample[:, 1:], sample[:, 0]))

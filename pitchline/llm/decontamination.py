@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.common import broadcast_if_small, stored
+from pitchline.llm.common import broadcast_if_small, stored, with_text_key
 
 #: Keeps rounding from raising a least count of shingles by one.
 _ROUNDING = 1e-9
@@ -109,7 +109,7 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, least: flo
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:
-    """Documents that hold no item, with their input columns. Null texts stay."""
+    """Documents that hold no item, with their input columns, whatever their names. Null texts stay."""
     found = stored(find_items(docs, items, shingle, least).select("text_key").distinct(), "contaminated-texts")
-    return (docs.withColumn("_key", F.xxhash64("text"))
-            .join(broadcast_if_small(found), F.col("_key") == F.col("text_key"), "left_anti").drop("_key"))
+    return (with_text_key(docs).join(broadcast_if_small(found.withColumnRenamed("text_key", "key")), "key", "left_anti")
+            .select("row.*"))

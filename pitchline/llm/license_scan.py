@@ -154,7 +154,7 @@ def sentence_ids(text: str, automaton) -> list[tuple[str, int, int]]:
 def match_rules(ids: list[tuple[str, int, int]], rules: list[tuple[str, tuple[str, ...]]]) -> list[tuple]:
     """Licences whose identifiers follow each other; from each place the longest rule, in order of their places.
 
-    Other identifiers may stand between those of a licence within ``REACH`` words, unless they begin a licence that
+    Identifiers of a licence stand within ``REACH`` words of each other. Others may stand between, unless they begin a licence that
     has the next identifier too. They count for licences of their own.
     """
     by_first: dict[str, list] = {}
@@ -164,7 +164,7 @@ def match_rules(ids: list[tuple[str, int, int]], rules: list[tuple[str, tuple[st
 
     def following(at: int, name: str) -> int | None:
         for i in range(at + 1, len(ids)):
-            if i > at + 1 and ids[i][1] - ids[at][2] > REACH:
+            if ids[i][1] - ids[at][2] > REACH:
                 return None
             if ids[i][0] == name and i not in used:
                 return i

@@ -2,7 +2,8 @@
 
 Each source gets a share of the words of the whole corpus. A document is taken as many whole times as its source's
 ratio of target to size holds; the rest is a fixed-size sample. For it, documents rank by their random odds divided by
-their odds of inclusion (which differ between sources), and the first ones are taken until the words are used up.
+their odds of inclusion, and the first ones are taken until the words are used up. Within a source the odds of inclusion
+grow with the length of a document, as longer ones hold more context.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ _BITS, _LEVELS = 12, 5
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
-    """Words wanted of each source. ``sizes``: one row per source (source, source_size).
+    """Words wanted of each source, as ``target``. ``sizes``: one row per source (source, source_size).
 
     ``weights`` repeat over the sources in code-point order, null last. No target exceeds ``most`` times its source's
     size; the excess goes to the others by weight. The windows run over one row per source, not over documents.
@@ -35,7 +36,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     levels = weighed.withColumn("limit", most * F.col("source_size")).withColumn("level", level)
     fits = F.first(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level")), ignorenulls=True).over(
         full_first.rowsBetween(Window.unboundedPreceding, 0))
-    return levels.select("source", "source_size",
+    return levels.select(*sizes.columns,
                          F.least(F.coalesce(fits * F.col("weight"), F.col("limit")), F.col("limit")).alias("target"))
 
 
@@ -75,21 +76,24 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     drawn = docs.select(*[F.col(f"`{c}`") for c in names], word_count(F.col("text")).alias("size"), draw.alias("_draw"))
     sizes = stored(drawn.select("source", "size", "_draw"), "mix-sizes")
-    totals = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-totals")
+    totals = stored(sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("filled")), "mix-totals")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     targets = (source_targets(totals, weights, most).withColumn("whole", F.floor(ratio + 1e-9))
                .withColumn("part", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
                .withColumn("rest", F.col("part") * F.col("source_size")))
     targets = stored(targets, "mix-targets")
-    odds = F.col("_draw") / (1 - F.col("_draw")) * (1 - F.col("part")) / F.col("part")
+    draw, part = F.col("l._draw"), F.col("r.part")
+    inclusion = part / (1 - part) * F.col("l.size") * F.col("r.filled") / F.col("r.source_size")
+    odds = draw / (1 - draw) / inclusion
     # Odds from 0 to infinity as a whole number of 60 bits in the same order.
-    rank = F.when(F.col("part") > 0, F.least((odds / (1 + odds) * float(1 << 60)).cast("long"), F.lit((1 << 60) - 1)))
+    rank = F.when((part > 0) & (F.col("l.size") > 0), F.least((odds / (1 + odds) * float(1 << 60)).cast("long"), F.lit((1 << 60) - 1)))
     on = F.col("l.source").eqNullSafe(F.col("r.source"))
     draws = (sizes.alias("l").join(targets.alias("r"), on).where(F.col("size") > 0)
              .select("l.source", "size", rank.alias("rank")).where("rank is not null"))
     cuts = stored(targets.alias("l").join(_cut(draws, targets.where("part > 0")).alias("r"), on, "left")
                   .select("l.*", "r.cut"), "mix-cuts")
-    taken = F.col("whole") + F.coalesce(F.when(rank < F.col("cut"), 1), F.lit(0))
+    taken = F.col("r.whole") + F.coalesce(F.when(rank < F.col("r.cut"), 1), F.lit(0))
     return (drawn.alias("l").join(cuts.alias("r"), on, "left")
             .select(*[F.col(f"l.`{c}`") for c in names], "l.size", "r.source_size",
                     "r.target", F.when(F.col("l.size") > 0, taken).otherwise(F.lit(0)).cast("long").alias("copies")))

@@ -96,14 +96,15 @@ def measure(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 def fit_bands(measured: DataFrame, group: str, min_docs: int) -> DataFrame:
     """Median and robust deviation of each measure per group, the centre and unit of its accepted band.
 
-    Groups under ``min_docs`` judged texts get no band. The deviation comes from the quartiles, which a minority of
+    Groups under ``min_docs`` judged texts get no band of their own; the last row, of the null group, is the band of all
+    texts. The deviation comes from the quartiles, which a minority of
     junk hardly moves, and has a floor for measures that are nearly constant.
     """
     floors = {"chars_per_token": 0.04, "fallback_share": 0.004, "entropy": 0.06}
-    fitted = (measured.where(F.col("n_tokens") >= _BLOCK).groupBy(group)
+    fitted = (measured.where(F.col("n_tokens") >= _BLOCK).rollup(group)
               .agg(F.count(F.lit(1)).alias("n"),
                    *[F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in floors])
-              .where(F.col("n") >= min_docs))
+              .where((F.col("n") >= min_docs) | F.col(group).isNull()))
     def spread(m: str):
         return F.greatest((F.col(m)[2] - F.col(m)[0]) / 1.349, F.lit(floors[m]))
 
@@ -117,8 +118,8 @@ def judge(docs: DataFrame, vocabulary: str, width: float = 5.0, min_docs: int =
     """Add ``MEASURES``, ``base_failed`` and ``kept`` to documents (text, lang).
 
     ``base_failed``: under 50 words, or more than half the words in repeated 3-word windows. ``kept``: not
-    ``base_failed``, and every measure within ``width`` deviations of the median of the document's language. Texts under 64 tokens and languages
-    with under ``min_docs`` texts have no band and pass it. Null and empty texts have no words and fail. A null
+    ``base_failed``, and every measure within ``width`` deviations of the median of the document's language, or of all
+    texts if the language has under ``min_docs``. Texts under 64 tokens pass the bands. Null and empty texts have no words and fail. A null
     language is a group of its own. Repeated rows are judged alike; columns of the input with the added names are
     replaced. ``keep`` lists the input columns to return, all by default.
     """
@@ -138,7 +139,9 @@ def judge(docs: DataFrame, vocabulary: str, width: float = 5.0, min_docs: int =
                      (F.col("fallback_share") - F.col("fallback")) / F.col("fallback_spread"),
                      (F.col("bits") - F.col("entropy")) / F.col("bits_spread"))
     outside = (F.col("n_tokens") >= _BLOCK) & (off > width * scatter)
-    return (measured.join(bands, F.col("_lang") == F.col("band"), "left")
+    known = {row["band"] for row in bands.select("band").collect()}  # one row per language
+    band = F.when(F.col("_lang").isin([b for b in known if b is not None]), F.col("_lang"))
+    return (measured.join(bands, band.eqNullSafe(F.col("band")), "left")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & ~F.coalesce(outside, F.lit(False)))
             .select(*[F.col(f"`{c}`") for c in held], *added))
@@ -149,11 +152,8 @@ def drop_rejected(docs: DataFrame, vocabulary: str, width: float = 5.0, min_docs
 
     The verdict depends on text and language alone, so it is applied by their hash and no text is stored.
     """
-    key = F.xxhash64("text", "lang")
-    judged = judge(docs.withColumn("_key", key), vocabulary, width, min_docs, keep=["_key", "lang"])
-    rejected = stored(judged.where(~F.col("kept")).select("_key").distinct(), "rejected-texts")
-    return docs.withColumn("_key", key).join(broadcast_if_small(rejected), "_key", "left_anti").select(*_quoted(docs))
-
-
-def _quoted(docs: DataFrame) -> list[Column]:
-    return [F.col(f"`{c}`") for c in docs.columns]
+    key = F.xxhash64("text", "lang").alias("key")
+    judged = judge(docs.select("text", "lang", key), vocabulary, width, min_docs, keep=["key"])
+    rejected = stored(judged.where(~F.col("kept")).select("key").distinct(), "rejected-texts")
+    return (docs.select(F.struct("*").alias("row"), key).join(broadcast_if_small(rejected), "key", "left_anti")
+            .select("row.*"))

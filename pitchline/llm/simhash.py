@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.common import broadcast_if_small, stored
+from pitchline.llm.common import broadcast_if_small, stored, with_text_key
 from pitchline.llm.components import components
 
 #: Reference fingerprints: hashes of the numbers 0 to 15.
@@ -154,13 +154,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     grouped = group_near_duplicates(keyed, shingle, radius, keep=["doc_id", "key"])
     # Few columns decide, so texts are neither stored nor shuffled unless the deciding table is large.
-    chosen = stored(grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "key")
+    chosen = stored(grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+                    .groupBy(F.col("doc_id").alias("c_id"), F.col("key").alias("c_key"))
                     .agg(F.count(F.lit(1)).alias("rows")), "chosen-documents")
-    columns = [F.col(f"d.`{c}`") for c in docs.columns]
-    on = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & F.xxhash64("d.text").eqNullSafe(F.col("c.key"))
-    kept = docs.alias("d").join(broadcast_if_small(chosen.where("rows = 1")).alias("c"), on).select(*columns)
+    rows = with_text_key(docs)
+    on = F.col("row")["doc_id"].eqNullSafe(F.col("c_id")) & F.col("key").eqNullSafe(F.col("c_key"))
+    kept = rows.join(broadcast_if_small(chosen.where("rows = 1")), on).select("row.*")
     repeated = chosen.where("rows > 1")
     if repeated.isEmpty():
         return kept
-    again = docs.alias("d").join(broadcast_if_small(repeated).alias("c"), on)
-    return kept.unionByName(again.dropDuplicates(["key"]).select(*columns))
+    again = rows.join(broadcast_if_small(repeated), on)
+    return kept.unionByName(again.dropDuplicates(["key"]).select("row.*"))
