@@ -19,11 +19,6 @@ def american_to_decimal(price: Column) -> Column:
             .when(a < 0, F.bround(100.0 / F.abs(a) + 1.0, 2)))
 
 
-def decimal_price(price: Column, odds_format: Column) -> Column:
-    """A quoted price on the decimal scale, whatever format it was requested in."""
-    return F.when(odds_format == "american", american_to_decimal(price)).otherwise(price.cast("double"))
-
-
 def settle(total_runs: Column, line: Column) -> Column:
     """'Over', 'Under' or 'Push' of the runs against the line; null if either is null."""
     return (F.when(line.isNull() | total_runs.isNull(), F.lit(None).cast("string"))

@@ -242,8 +242,8 @@ def regression_features(df: DataFrame) -> DataFrame:
 REGRESSION_NUMERIC = WEATHER_FEATURES + ["month_sin", "month_cos", "dow_sin", "dow_cos", "wind_parallel",
                                          "wind_cross", "batt_x", "batt_y"]
 REGRESSION_CATEGORIES = ["StadiumID", "is_indoor", "precip_flag"]
-# Columns removed from the classifier's indicator set: the park id, the far line and specific book and
-# park levels that carried no signal in the original study.
+# Columns left out of the classifier's features: the park id, the longitude, the line, and indicators of single
+# bookmakers and parks.
 CLASSIFIER_EXTRA_DROP = [
     "TotalRunsLine", "Longitude", "StadiumID",
     "Sportbook_draftkings", "Sportbook_fanduel", "Sportbook_betonlineag",

@@ -1,4 +1,4 @@
-"""Settlement of the total-runs line, payouts, and the repair pass for unpriced rows."""
+"""Settlement of the total-runs line and payouts."""
 
 from __future__ import annotations
 
@@ -17,30 +17,3 @@ def settle_quotes(quoted: DataFrame, columns: list[str]) -> DataFrame:
     over, under = payouts(outcome, F.col("TotalOverOdds"), F.col("TotalUnderOdds"))
     return quoted.select(*columns, *QUOTE_COLUMNS, outcome.alias("Outcome"),
                          over.alias("OverPayout"), under.alias("UnderPayout"))
-
-
-def price_events(current: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add the quote in force at first pitch (left join on ``id``), settle and pay out a 100 stake."""
-    joined = current.join(quotes.select("id", *QUOTE_COLUMNS), "id", "left")
-    return settle_quotes(joined, current.columns)
-
-
-def all_prices_missing():
-    cond = F.lit(True)
-    for c in PRICE_COLUMNS:
-        cond = cond & F.col(c).isNull()
-    return cond
-
-
-def backfill_prices(stored: DataFrame, repriced: DataFrame) -> DataFrame:
-    """Refill the seven price columns only on stored rows where all seven are null.
-
-    Rows with any price column set stay exactly as stored, even if newer replies would price them
-    differently; other columns never change. Running it twice gives the same table.
-    """
-    fresh = repriced.select("id", *[F.col(c).alias(f"_new_{c}") for c in PRICE_COLUMNS])
-    joined = stored.join(fresh, "id", "left")
-    blank = all_prices_missing()
-    cols = [F.when(blank, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in PRICE_COLUMNS else F.col(c)
-            for c in stored.columns]
-    return joined.select(*cols)

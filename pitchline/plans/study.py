@@ -162,7 +162,8 @@ def stats_by_temperature_quartile(spark: SparkSession, root: str) -> DataFrame:
 def weather_reports(spark: SparkSession, root: str) -> DataFrame:
     """All six weather reports per cohort as one table; ``report`` names each, columns a report lacks are null."""
     rows = cut_lineage(reports.with_report_labels(_report_rows(spark, root)))
-    labelled = reports.with_temperature_quartile(rows, reports.temperature_quartile_edges(rows))
+    edges = cut_lineage(reports.temperature_quartile_edges(rows))
+    labelled = reports.with_every_quartile(reports.with_temperature_quartile(rows, edges), edges)
     tables = {"correlation": reports.correlation_matrix(rows), "outcome": reports.stats_by_outcome(rows)}
     out = reports.grouped_weather_stats(labelled)
     for name, table in tables.items():

@@ -93,6 +93,13 @@ def test_correlation_and_quartiles(spark):
     assert labels == [None, "Q1", "Q1", "Q2", "Q3", "Q4"]
     stats = {r.TempQuartile: r.n for r in reports.stats_by_temperature_quartile(temps, edges).collect()}
     assert stats == {"Q1": 2, "Q2": 1, "Q3": 1, "Q4": 1}
+    same = temps.withColumns({"Temp_F": F.lit(5.0), "WindCategory": F.lit("Tailwind"), "WindStrength": F.lit("Tailwind_Weak"),
+                              "PrecipFlag": F.lit("Dry")})
+    edges = reports.temperature_quartile_edges(same)
+    every = reports.with_every_quartile(reports.with_temperature_quartile(same, edges), edges)
+    found = {(r.report, r.grp): (r.n, r.over_rate) for r in reports.grouped_weather_stats(every).collect()}
+    assert found == {("wind", "Tailwind"): (6, 5 / 6), ("wind_strength", "Tailwind_Weak"): (6, 5 / 6), ("precipitation", "Dry"): (6, 5 / 6),
+                     ("temperature_quartile", "Q1"): (6, 5 / 6), **{("temperature_quartile", f"Q{i}"): (0, None) for i in (2, 3, 4)}}
 
 
 def test_report_mode_keeps_null_outcome(spark):
