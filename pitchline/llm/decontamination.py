@@ -1,12 +1,15 @@
 """Finds benchmark items in documents, whole or lightly edited.
 
 A document is compared with an item through windows of the item's own length, cut off where the document ends. Windows
-lie where a shingle of the document meets the same shingle of an item. A window as similar as wanted holds most of the
-item's shingles, hence at least one of its rarest few: these find the pairs to compare, and none is lost.
+lie where a shingle of the document meets the same shingle of an item. Windows and items get a SimHash of their words.
+Blocks of the fingerprints find every pair within the radius, and the similarity of the shingles decides.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,13 @@ from pitchline.llm.common import broadcast_if_small, stored, with_text_key
 
 #: Keeps rounding from raising a least count of shingles by one.
 _ROUNDING = 1e-9
+#: Fingerprints have 128 bits, in two longs. At a similarity of 0.8 up to a ninth of the words differ, and with them about
+#: 19 bits; more than 31 bits differ in about 2 of 1,000 such pairs, and in hardly any that are more alike.
+RADIUS = 31
+#: Two fingerprints within the radius have a block of 16 bits, one of eight, in which at most 3 bits differ.
+BLOCK_BITS, BLOCK_RADIUS = 16, RADIUS // 8
+#: Most words whose bits can be counted in 16 bits.
+_COUNTABLE = 0xFFFF
 
 
 def word_hashes(text: Column) -> Column:
@@ -38,13 +48,48 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def _rarest_shingles(known: DataFrame, parts: Column, least: float) -> DataFrame:
-    """(item, n, hash): so many of each item's rarest shingles that the others are too few for the similarity ``least``."""
-    each = stored(known.select("item", "n", F.explode(parts).alias("hash")), "item-shingles")
-    spread = each.groupBy("hash").agg(F.count("*").alias("times"))
-    ordered = each.join(spread, "hash").groupBy("item", "n").agg(F.array_sort(F.collect_list(F.struct("times", "hash"))).alias("all"))
-    spare = F.size("all") - F.ceil(least * F.size("all") - _ROUNDING).cast("int")
-    return ordered.select("item", "n", F.explode(F.array_distinct(F.slice("all.hash", 1, spare + 1))).alias("hash"))
+def with_fingerprint(windows: DataFrame) -> DataFrame:
+    """Add ``print0`` and ``print1``, the halves of the SimHash of ``words``, to windows for items of ``n`` words.
+
+    The first, second and further occurrence of a word have hashes of their own, so a word weighs no more for being
+    repeated. A bit is set if it is set in over half of the hashes. The counts of four bits share a long, 16 bits each.
+    Windows for items of more words than that can count all get zeros, so that each is compared with each such item.
+    """
+    windows = windows.withColumn("sorted", F.array_sort("words"))
+    windows = windows.withColumn("sorted", F.transform("sorted", lambda word, i: F.xxhash64(
+        word, i - F.array_position("sorted", word))))
+    for half in range(2):
+        windows = windows.withColumn("hashes", F.transform("sorted", lambda word: F.xxhash64(word, F.lit(half))))
+        windows = windows.withColumns({f"count{i}": F.aggregate("hashes", F.lit(0).cast("long"), lambda total, h: total + (
+            F.shiftrightunsigned(h, i).bitwiseAND(F.lit(0x0001000100010001)))) for i in range(16)})
+        bits = [F.when(2 * F.shiftrightunsigned(f"count{i}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) > F.size("words"),
+                       F.shiftleft(F.lit(1).cast("long"), 16 * lane + i)).otherwise(0) for i in range(16) for lane in range(4)]
+        windows = (windows.withColumn(f"print{half}", F.when(F.col("n") > _COUNTABLE, 0).otherwise(reduce(Column.bitwiseOR, bits)))
+                   .drop("hashes", *[f"count{i}" for i in range(16)]))
+    return windows.drop("sorted")
+
+
+def _blocks() -> Column:
+    """The eight blocks of a fingerprint, each as one int with its place above its bits."""
+    return F.array(*[(F.shiftrightunsigned(f"print{half}", BLOCK_BITS * i).bitwiseAND(F.lit(0xFFFF))
+                      + ((4 * half + i) << BLOCK_BITS)).cast("int") for half in range(2) for i in range(4)])
+
+
+def near_fingerprints(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """(content, n, item): all windows and items of the same ``n`` whose fingerprints differ in at most RADIUS bits.
+
+    Each item is listed under every value its blocks can take with up to BLOCK_RADIUS bits changed, 5,576 rows an item,
+    so each window needs only its own eight blocks.
+    """
+    changes = F.lit([sum(1 << bit for bit in bits) for k in range(BLOCK_RADIUS + 1)
+                     for bits in combinations(range(BLOCK_BITS), k)])
+    listed = (items.select("item", "n", F.col("print0").alias("item0"), F.col("print1").alias("item1"),
+                           F.explode(_blocks()).alias("own"))
+              .select("item", "n", "item0", "item1", F.explode(F.transform(changes, lambda c: F.col("own").bitwiseXOR(c))).alias("block")))
+    distance = (F.bit_count(F.col("print0").bitwiseXOR(F.col("item0"))) + F.bit_count(F.col("print1").bitwiseXOR(F.col("item1"))))
+    return (windows.select("content", "n", "print0", "print1", F.explode(_blocks()).alias("block"))
+            .join(stored(listed, "item-blocks"), ["n", "block"]).where(distance <= RADIUS)
+            .select("content", "n", "item").distinct())
 
 
 def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:
@@ -84,13 +129,11 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, least: float
 
     # Equal windows are compared once, however many documents share them; so are equal items.
     content = F.xxhash64("words")
-    left = stored(windows.groupBy(content.alias("content"), "n", "width").agg(F.first("words").alias("words")), "window-words")
-    right = known.dropDuplicates(["item"])
-    rarest = broadcast_if_small(stored(_rarest_shingles(right, parts("words"), least), "rarest-shingles"))
-    near = (left.select("content", "n", F.explode(F.array_distinct(parts("words"))).alias("hash"))
-            .join(rarest, ["n", "hash"]).select("content", "n", "item").distinct())
-    pairs = (near.join(left.select("content", "n", "width", F.col("words").alias("a")), ["content", "n"])
-             .join(broadcast_if_small(stored(right.select("item", F.col("words").alias("b")), "item-words")), "item"))
+    left = stored(with_fingerprint(windows.groupBy(content.alias("content"), "n", "width").agg(F.first("words").alias("words"))),
+                  "window-prints")
+    right = stored(with_fingerprint(known.dropDuplicates(["item"])), "item-prints")
+    pairs = (near_fingerprints(left, right).join(left.select("content", "n", "width", F.col("words").alias("a")), ["content", "n"])
+             .join(right.select("item", F.col("words").alias("b")), "item"))
     alike = pairs.select("content", "n", "item", similarity(parts("a"), parts("b")).alias("similarity"))
     passed = stored(alike.where(F.col("similarity") >= least).join(known.select("item", "item_id"), "item").drop("item"),
                     "benchmark-pairs")
