@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import columns
+from pitchline.operators import columns, form
 from pitchline.operators.matching import team_name_variants as name_variants
 from pitchline.plans.landed import Landed
 from pitchline.sources import boxscores, events, odds, rejects, schedule, venues, weather
@@ -37,6 +37,12 @@ def select_games(spark: SparkSession, root: str) -> DataFrame:
     return schedule.select_games(schedule.parse_schedule_feed(Landed(spark, root).table("schedule_feed"), dedupe=False))
 
 
+def team_recent_form(spark: SparkSession, root: str) -> DataFrame:
+    """Recent runs and rest of both teams before every regular-season game, played or to come."""
+    listed = schedule.parse_schedule_feed(Landed(spark, root).table("schedule_feed"), dedupe=False)
+    return form.team_recent_form(schedule.select_games(listed, scored_only=False))
+
+
 def game_details(spark: SparkSession, root: str) -> DataFrame:
     """The venue-report fields of every listed game."""
     return schedule.game_details(Landed(spark, root).table("schedule_feed"))

@@ -143,6 +143,11 @@ def stats_by_precipitation(spark: SparkSession, root: str) -> DataFrame:
     return reports.stats_by(reports.with_report_labels(_report_rows(spark, root)), "PrecipFlag")
 
 
+def park_weather_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How far temperature and wind along the field push each park's games past the line, with standard errors."""
+    return reports.park_weather_effects(E.final_table(Landed(spark, root)))
+
+
 def temperature_quartile_edges(spark: SparkSession, root: str) -> DataFrame:
     """Exact temperature quartile edges per cohort."""
     return reports.temperature_quartile_edges(_report_rows(spark, root))
