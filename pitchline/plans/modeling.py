@@ -6,6 +6,8 @@ Each public function takes ``(spark, root)``. Models are saved below the session
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,6 +117,8 @@ def normalized_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 COHORTS = ("Main", "IndoorExtras")
+WALK_FORWARD_SCHEMA = ("cohort string, season int, n_train bigint, n_games bigint, accuracy double, baseline_accuracy double, "
+                       "n_bets bigint, returned double, yield double")
 
 
 def classifier_tables(final: DataFrame, cohort: str, levels=None, medians=None):
@@ -273,6 +277,58 @@ def returns_by_season(picked: DataFrame) -> DataFrame:
                                      (F.try_divide(F.col(f"returned_{name}"), STAKE * F.col(f"n_{name}")) - 1).alias(f"yield_{name}"))])
 
 
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How a forest trained on past seasons alone would have picked and bet in each following season, per cohort."""
+    return walk_forward(cut_lineage(E.final_table(Landed(spark, root)).filter(F.col("Outcome").isNotNull())))
+
+
+def walk_forward(final: DataFrame, num_trees: int = 100) -> DataFrame:
+    """Accuracy and flat-stake returns per cohort and season of settled final rows.
+
+    Every season gets a forest of its own, with levels and medians fitted on the cohort's earlier seasons alone. The
+    baseline always picks the side that won more often in them. A season is left out until earlier ones hold both sides.
+    """
+    final = final.withColumn("season", F.year("commence_time"))
+    seasons = {}  # a handful of counts: (season, Overs, Unders) per cohort, in order
+    for r in (final.groupBy("cohort", "season").agg(F.count_if(F.col("Outcome") == "Over").alias("overs"),
+                                                    F.count_if(F.col("Outcome") == "Under").alias("unders"))
+              .orderBy("season").collect()):
+        seasons.setdefault(r["cohort"], []).append((r["season"], r["overs"], r["unders"]))
+    found = []
+    for cohort, counts in sorted(seasons.items()):
+        overs = unders = 0
+        for season, more_overs, more_unders in counts:
+            if overs and unders:
+                own = final.filter(F.col("cohort") == cohort)
+                past = FT.model_mode(own.filter(F.col("season") < season))
+                table, feats, levels, medians = classifier_tables(past, cohort)
+                forest = models.train_forest(table, feats, num_trees=num_trees)
+                games = own.filter(F.col("season") == season)
+                scored = over_probability(games, {cohort: (forest, Preparation(feats, medians, levels))})
+                found.append(pick_results(games.join(scored, "id"), "Over" if overs > unders else "Under")
+                             .select(F.lit(cohort).alias("cohort"), F.lit(season).alias("season"),
+                                     F.lit(overs + unders).cast("long").alias("n_train"), "*"))
+            overs, unders = overs + more_overs, unders + more_unders
+    if not found:
+        return final.sparkSession.createDataFrame([], WALK_FORWARD_SCHEMA)
+    return reduce(DataFrame.unionByName, found)
+
+
+def pick_results(scored: DataFrame, majority: str) -> DataFrame:
+    """One row on the picks for settled final rows with ``p``, against always picking ``majority``.
+
+    Pushes count for no accuracy, and return their stake.
+    """
+    decided, side = F.col("Outcome").isin("Over", "Under"), pick(F.col("p"))
+    bet = F.when((side == "Over") & F.col("TotalOverOdds").isNotNull(), F.col("OverPayout")).when(
+        (side == "Under") & F.col("TotalUnderOdds").isNotNull(), F.col("UnderPayout"))
+    sums = scored.agg(
+        F.count(F.lit(1)).alias("n_games"), F.avg(F.when(decided, (side == F.col("Outcome")).cast("double"))).alias("accuracy"),
+        F.avg(F.when(decided, (F.col("Outcome") == majority).cast("double"))).alias("baseline_accuracy"),
+        F.count(bet).alias("n_bets"), F.coalesce(F.sum(bet), F.lit(0.0)).alias("returned"))
+    return sums.withColumn("yield", F.try_divide(F.col("returned"), STAKE * F.col("n_bets")) - 1)
+
+
 # ---------------------------------------------------------------------------------------- network
 
 def _network_inputs(table: DataFrame, fitted: Preparation) -> DataFrame:

@@ -30,7 +30,7 @@ def stream_odds_quotes(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "streams/odds_quotes")
     odds_quotes.quotes_stream(spark, landing_path(root, "odds_feed"), f"{out}/quotes", f"{out}/rejects",
                               f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/quotes")
+    return odds_quotes.stored_quotes(spark, f"{out}/quotes")
 
 
 def stream_weather_hours(spark: SparkSession, root: str) -> DataFrame:

@@ -16,17 +16,23 @@ REJECTS_SCHEMA = "feed string, payload_seq bigint, reason string"
 
 
 def append_batch_quotes(batch: DataFrame, quotes: str, rejects: str) -> None:
-    """Flatten the batch's replies not seen before (by ``payload_seq``) and log its rejected replies."""
-    spark = batch.sparkSession
-    seen = spark.read.parquet(quotes).select("payload_seq").distinct()
-    fresh = batch.join(seen, "payload_seq", "left_anti")
-    parse_odds_feed(fresh).write.mode("append").parquet(quotes)
-    logged = spark.read.parquet(rejects).select("payload_seq")
-    (reject_reason(batch, "odds_feed").filter(F.col("reason").isNotNull()).distinct()
-     .join(logged, "payload_seq", "left_anti")
+    """Add the batch's quotes and its rejected replies. Readers drop copies, so a reply that lands twice or a batch that
+    runs twice does no harm, and no batch reads what is stored."""
+    parse_odds_feed(batch).write.mode("append").parquet(quotes)
+    (reject_reason(batch, "odds_feed").filter(F.col("reason").isNotNull())
      .select(F.lit("odds_feed").alias("feed"), "payload_seq", "reason").write.mode("append").parquet(rejects))
 
 
+def stored_quotes(spark: SparkSession, quotes: str) -> DataFrame:
+    """The quotes of every reply once."""
+    return spark.read.parquet(quotes).dropDuplicates(["payload_seq", "book_pos", "market_pos", "outcome_pos"])
+
+
+def stored_reject_counts(spark: SparkSession, rejects: str) -> DataFrame:
+    """``feed, reason, n``: how many replies were rejected so far, copies counted once."""
+    return spark.read.parquet(rejects).distinct().groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def quotes_stream(spark: SparkSession, source: str, quotes: str, rejects: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
     ensure_table(spark, quotes, QUOTES_SCHEMA)

@@ -98,3 +98,23 @@ def test_a_forest_of_one_class_never_picks_the_other(spark):
     df = spark.createDataFrame([(float(i), 0) for i in range(20)], "a double, label int")
     model = models.train_forest(df, ["a"], num_trees=2)
     assert {r.p for r in models.forest_probability(model, df, ["a"]).collect()} == {0.0}
+
+
+def test_walking_forward_trains_on_past_seasons_alone(spark):
+    # Games at 60 degrees or more went Over until 2024, and Under from then on.
+    rows = []
+    for i in range(160):
+        year, hot = 2021 + i // 40, i % 40 >= 12
+        rows.append((f"g{i}", "Main", dt.datetime(year, 5, 1 + i % 28), 50.0 + i % 40 // 12 * 10, "Over" if hot == (year < 2024) else "Under"))
+    rows += [("push", "Main", dt.datetime(2022, 6, 1), 80.0, "Push"), ("lone", "IndoorExtras", dt.datetime(2022, 6, 1), 80.0, "Over")]
+    named = spark.createDataFrame(rows, "id string, cohort string, commence_time timestamp, Temp_F double, Outcome string")
+    side = {s: F.when(F.col("Outcome") == s, 200.0).when(F.col("Outcome") == "Push", 100.0).otherwise(0.0) for s in ("Over", "Under")}
+    final = final_rows(spark, [1]).drop("id", "cohort", "commence_time", "Temp_F", "Outcome").join(named).withColumns(
+        {"TotalOverOdds": F.lit(2.0), "TotalUnderOdds": F.lit(None).cast("double"), "OverPayout": side["Over"], "UnderPayout": side["Under"]}
+        | {c: F.lit("s") for c in ("StadiumName", "OutdoorOnly", "WindCategory")} | {c: F.col("Temp_F") for c in ("Latitude", "Longitude", "ApparentTemp", "DewPoint", "Pressure_msl", "RelHumidity", "WindGusts_mph")})
+    found = {(r.cohort, r.season): tuple(r)[2:] for r in modeling.walk_forward(final, num_trees=10).collect()}
+    assert found == {
+        # Overs win 28 of 40 games a season; every Under lacks a price. The push returns its stake.
+        ("Main", 2022): (40, 41, 1.0, 0.7, 29, 5700.0, 5700 / 2900 - 1), ("Main", 2023): (80, 40, 1.0, 0.7, 28, 5600.0, 1.0),
+        ("Main", 2024): (120, 40, 0.0, 0.3, 28, 0.0, -1.0)}
+    assert modeling.walk_forward(final.filter("cohort <> 'Main'")).collect() == []
