@@ -37,7 +37,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages the URL rules allow or block, and the place that decides."""
-    rules = url_filter.rule_table(spark, PLACES, url_filter.UNWANTED)
+    rules = url_filter.rule_table(spark, PLACES, url_filter.UNWANTED, url_filter.PATTERNS)
     judged = url_filter.judge_urls(table(spark, root, "pages").select("page_id", "url"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "word_rule")
 

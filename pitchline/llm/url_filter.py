@@ -16,6 +16,8 @@ UNWANTED = ["casino", "poker", "slots", "free-bets", "sports-betting", "cheap-pi
             "cialis", "porn", "xxx", "payday-loans", "ads-track", "adserver", "doubleclick", "popunder", "warez",
             "gambling", "roulette", "blackjack", "adult", "porno", "sexcam", "sex-videos", "hentai", "nudes", "escorts",
             "camgirls", "spam", "link-farm", "linkfarm", "buy-backlinks", "cheap-backlinks"]
+#: Advertising hosts, and pages that an unwanted word alone would block.
+PATTERNS = ["||ads.", "||banners.", "||popups.", "@@||adult-education.", "@@/adult-education"]
 _WORD = "[a-z0-9]+"
 
 
@@ -30,11 +32,33 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def rule_table(spark: SparkSession, places: Iterable[tuple[str, str]], words: Iterable[str]) -> DataFrame:
-    """Rules from ``places`` (verdict, ``host/path``) and unwanted ``words``.
+def compile_pattern(rule: str) -> tuple[str, str, list[str]]:
+    """(verdict, regular expression, words) of a rule in the syntax of filter lists.
+
+    ``||`` stands for the start of a host or of one of its parent domains, ``|`` for either end of the url, ``*`` for
+    anything and ``^`` for a separator or the end. ``@@`` in front makes an exception. Case does not count. The words are
+    those that each fitting url holds as whole words.
+    """
+    body = rule.removeprefix("@@")
+    verdict = "block" if body == rule else "allow"
+    expression, edges = "(?is)", body.lower()
+    if body.startswith("||"):
+        expression, body, edges = expression + r"\A[^:/?#]*://(?:[^/?#]*\.)?", body[2:], edges[1:]
+    elif body.startswith("|"):
+        expression, body = expression + r"\A", body[1:]
+    at_end, body = body.endswith("|"), body.removesuffix("|")
+    wild = {"*": ".*", "^": r"(?:[^a-z0-9_.%-]|\z)"}
+    expression += "".join(wild.get(c) or re.escape(c) for c in body) + (r"\z" if at_end else "")
+    return verdict, expression, re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", edges)
+
+
+def rule_table(spark: SparkSession, places: Iterable[tuple[str, str]], words: Iterable[str],
+               patterns: Iterable[str] = ()) -> DataFrame:
+    """Rules from ``places`` (verdict, ``host/path``), unwanted ``words`` and ``patterns`` (see ``compile_pattern``).
 
     A place fits its host and all subdomains where the path starts with the rule's. Words fit anywhere in the url as
-    whole words and block. Each rule needs a letter or digit. Places beat words, longer places beat shorter ones.
+    whole words and block. Places beat all else, longer places beat shorter ones, and exceptions beat words and patterns.
+    Each rule needs a word by which it is found.
     """
     rows = []
     for verdict, place in places:
@@ -42,6 +66,9 @@ def rule_table(spark: SparkSession, places: Iterable[tuple[str, str]], words: It
     for word in words:
         parts = re.findall(_WORD, word.lower())
         rows.append((word, "block", False, r"(?i)(?<![a-z0-9])" + "[^a-z0-9]".join(parts) + r"(?![a-z0-9])", parts))
+    for rule in patterns:
+        verdict, expression, parts = compile_pattern(rule)
+        rows.append((rule, verdict, False, expression, parts))
     if missing := [row[0] for row in rows if not row[4]]:
         raise ValueError(f"rules without a word: {missing}")
     return spark.createDataFrame(rows, "rule string, verdict string, is_place boolean, pattern string, words array<string>")
@@ -64,8 +91,9 @@ def _index(rules: DataFrame, words: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add host, path, ``rule`` (the place that decides, or null), ``verdict`` and ``word_rule`` to pages (url).
 
-    The longest fitting place decides (of equal length the one last in code points); without one, fitting words block,
-    and all else is allowed. Places look at host and path, words at the whole url. Null urls and urls without ``://``
+    The longest fitting place decides (of equal length the one last in code points). Without one, ``word_rule`` does: a
+    fitting exception, else a fitting word or pattern, the first in code points. All else is allowed. Places look at host
+    and path, other rules at the whole url. Null urls and urls without ``://``
     have an empty host and path, so no place fits them. Equal urls are judged once. Columns of the input with the added names are replaced.
     """
     added = ("host", "path", "rule", "verdict", "word_rule")
@@ -81,8 +109,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     order = F.struct(F.length("rule"), F.col("rule"))
     decided = stored(fitting.groupBy("address").agg(
         F.max_by(F.when(F.col("is_place"), F.struct("rule", "verdict")), F.when(F.col("is_place"), order)).alias("decides"),
-        F.min(F.when(~F.col("is_place"), F.col("rule"))).alias("word_rule")), "url-verdicts")
+        F.min(F.when(~F.col("is_place"), F.struct("verdict", "rule"))).alias("other")), "url-verdicts")
     return (placed.join(decided, url == F.col("address"), "left")
             .select(*[F.col(f"`{c}`") for c in placed.columns], F.col("decides.rule").alias("rule"),
-                    F.coalesce("decides.verdict", F.when(F.col("word_rule").isNotNull(), "block").otherwise("allow"))
-                    .alias("verdict"), "word_rule"))
+                    F.coalesce("decides.verdict", "other.verdict", F.lit("allow")).alias("verdict"),
+                    F.col("other.rule").alias("word_rule")))
