@@ -116,13 +116,14 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """
     vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
     model = whitening.fit(vectors)
-    found = stored(whitening.whiten(vectors.select("vec_id", "embedding"), model).drop("embedding"), "whitened")
+    whitened = whitening.whiten(vectors, model, keep=["vec_id"])
+    found = stored(whitened.withColumn("deviation", F.expr("try_cast(deviation AS bigint)")), "whitened")
     explained = [float(v / model.trace) for v in model.variances[:8]]
     error = whitening.identity_error(found, len(explained))
     rows = found.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "deviation")
     return rows.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
-        F.expr("try_cast(deviation AS bigint)").alias("deviation"), "whitened",
+        "deviation", "whitened",
         F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(error).cast("double").alias("identity_error"))
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 #: An entry c is counted as the whole number floor(SCALE * c) + SHIFT.
 SCALE, SHIFT = 1024, 100_000
@@ -40,13 +41,14 @@ class Whitening:
 
 def complete(vector: Column) -> Column:
     """Whether a vector has entries and all are finite numbers."""
-    finite = F.forall(vector, lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
-    return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
+    # Where the searched value is missing, array_contains is null instead of false if there are null entries.
+    infinite, negative, unknown = [F.array_contains(vector, F.lit(v).cast("float")) for v in ("inf", "-inf", "nan")]
+    return F.coalesce((F.size(vector) > 0) & ~infinite & ~negative & ~unknown, F.lit(False))
 
 
 def whole_numbers(batch: pa.RecordBatch, dims: int) -> np.ndarray:
     """The vectors of a batch (column ``_vector``) as whole numbers, one row per dimension."""
-    flat = batch.column("_vector").flatten().to_numpy(zero_copy_only=False)
+    flat = batch.column("_vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return np.ascontiguousarray((np.floor(SCALE * flat).astype(np.int64) + SHIFT).reshape(-1, dims).T)
 
 
@@ -82,7 +84,10 @@ def _totals(vectors: DataFrame, dims: int, centre: np.ndarray | None) -> dict[tu
 
 
 def _vectors(rows: DataFrame, vector: str) -> DataFrame:
-    return rows.withColumn("_vector", F.col(f"`{vector}`").cast("array<double>")).where(complete(F.col("_vector")))
+    column = F.col(f"`{vector}`")
+    if not isinstance(rows.schema[vector].dataType, ArrayType) or rows.schema[vector].dataType.elementType != FloatType():
+        column = column.cast("array<double>")
+    return rows.where(complete(column)).withColumn("_vector", column)
 
 
 def fit(rows: DataFrame, vector: str = "embedding") -> Whitening:
@@ -117,15 +122,17 @@ def fit(rows: DataFrame, vector: str = "embedding") -> Whitening:
     return Whitening(n, np.array(centre), np.array(rest), axes, variances[order], trace)
 
 
-def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding", components: int = 8) -> DataFrame:
-    """``rows`` with ``whitened``, their leading components at unit variance, and ``deviation``.
+def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding", components: int = 8,
+           keep: list[str] | None = None) -> DataFrame:
+    """``rows``, or only their ``keep`` columns, with ``whitened``, their leading components at unit variance, and ``deviation``.
 
     ``deviation`` (decimal) is the exact sum over dimensions of (n * x - sum of x) squared, x being the whole numbers.
     Rows with a null vector, a null or non-finite entry or another length than the model are left out; an empty table
     stays empty. Repeated rows get equal values. There are fewer than ``components`` if the vectors vary in fewer
     directions. Input columns with the added names are replaced.
     """
-    held = [f for f in rows.schema.fields if f.name not in ("whitened", "deviation", "_vector")]
+    held = [f for f in rows.schema.fields if f.name not in ("whitened", "deviation", "_vector")
+            and (keep is None or f.name in keep)]
     names = [f.name for f in held]
     dims, n = len(model.centre), model.n
     axes = model.axes[:, :components] / np.sqrt(model.variances[:components]) if n else model.axes
@@ -152,8 +159,21 @@ def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding", compone
 
 def identity_error(whitened: DataFrame, components: int) -> float | None:
     """How far the covariance of ``whitened`` is from the identity matrix, by its worst entry; null without rows."""
-    pairs = [(i, j) for i in range(components) for j in range(i, components)]
-    if not pairs:
+    if not components:
         return None
-    found = whitened.agg(*[F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]) for i, j in pairs]).first()
-    return None if found[0] is None else max(abs(value - (i == j)) for (i, j), value in zip(pairs, found))
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The values are centred already; a column of ones adds their sums and their number to the sums of products.
+        total = np.zeros((components + 1, components + 1))
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)[:, :components]
+            values = np.column_stack([values, np.ones(len(values))])
+            total += values.T @ values
+        yield pa.RecordBatch.from_pydict({"i": pa.array(range(total.size), pa.int32()), "total": total.ravel()})
+
+    sums = whitened.select("whitened").mapInArrow(add_up, "i int, total double").groupBy("i").agg(F.sum("total").alias("total"))
+    total = np.array([r.total for r in sums.orderBy("i").collect()]).reshape(-1, components + 1)
+    if not len(total) or not total[-1, -1]:
+        return None
+    second, mean = total[:-1, :-1] / total[-1, -1], total[-1, :-1] / total[-1, -1]
+    return float(np.abs(second - np.outer(mean, mean) - np.eye(components)).max())

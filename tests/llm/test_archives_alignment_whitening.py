@@ -151,6 +151,15 @@ def test_whitening_is_exact(spark):
     assert whitening.identity_error(whitening.whiten(rows, model, components=4), 4) < 1e-9
 
 
+def test_only_wanted_columns_pass_through_the_tasks(spark):
+    rows = spark.createDataFrame([(i, [i + 0.5, i * i / 8.0], "x") for i in range(20)], "vec_id long, embedding array<float>, note string")
+    rows = rows.union(spark.createDataFrame([(20, [1.0, None], "x"), (21, [1.0, float("inf")], "x")], rows.schema))
+    model = whitening.fit(rows)
+    found = whitening.whiten(rows, model, keep=["vec_id"])
+    assert found.columns == ["vec_id", "whitened", "deviation"] and model.n == 20
+    assert sorted(found.collect()) == sorted(whitening.whiten(rows, model).drop("embedding", "note").collect())
+
+
 def test_huge_entries_stay_exact(spark):
     x = np.array([[2 ** 30, 5, -2 ** 29], [1, 2, 3]])
     parts = list(whitening.squares(x))
