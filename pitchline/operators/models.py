@@ -27,6 +27,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ---------------------------------------------------------------------------------------------- forest
 
+#: Fewer rows than this are not worth a task of their own.
+ROWS_PER_TASK = 5000
+
+
+def spread(rows: DataFrame, key: str = "id") -> DataFrame:
+    """``rows`` over as many partitions as tasks can run at once; a few thousand rows stay as they are.
+
+    Small results of joins often end in one partition, and every pass of a forest's training would be a single task. The
+    rows of a partition are sorted, so that the same rows give the same forest.
+    """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+    return rows.repartition(tasks, key).sortWithinPartitions(key) if tasks > 1 else rows
+
 
 def train_forest(train: DataFrame, features: Sequence[str], label: str = "label", num_trees: int = 100,
                  seed: int = 42, max_depth: int = 12) -> PipelineModel:

@@ -118,3 +118,11 @@ def test_walking_forward_trains_on_past_seasons_alone(spark):
         ("Main", 2022): (40, 41, 1.0, 0.7, 29, 5700.0, 5700 / 2900 - 1), ("Main", 2023): (80, 40, 1.0, 0.7, 28, 5600.0, 1.0),
         ("Main", 2024): (120, 40, 0.0, 0.3, 28, 0.0, -1.0)}
     assert modeling.walk_forward(final.filter("cohort <> 'Main'")).collect() == []
+
+
+def test_many_training_rows_are_spread_over_tasks(spark):
+    rows = spark.range(3 * models.ROWS_PER_TASK).select(F.col("id").cast("string").alias("id")).coalesce(1)
+    found = models.spread(rows)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 3 * models.ROWS_PER_TASK and max(sizes) < 1.2 * min(sizes)
+    assert models.spread(rows.limit(100)).rdd.getNumPartitions() == 1
