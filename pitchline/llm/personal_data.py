@@ -116,33 +116,38 @@ def _label() -> Column:
             .when((kind != "card") | card_size, F.col("c.passed")))
 
 
-def _train(found: DataFrame, sample_rows: int, precision: float):
-    """(trees, threshold) from at most ``sample_rows`` labelled candidates; None if they do not show both classes.
+def _labelled(found: DataFrame) -> DataFrame:
+    """Every candidate with a label, equal ones as one row with their number as ``weight``; a quarter is ``held_back``."""
+    draw = F.pmod(F.xxhash64("c.value", "c.before"), F.lit(4))
+    rows = found.select((draw == 0).alias("held_back"), _label().cast("double").alias("label"),
+                        *[f.alias(name) for name, f in _features().items()]).where("label is not null")
+    return rows.groupBy(rows.columns).agg(F.count(F.lit(1)).cast("double").alias("weight")).orderBy(rows.columns)
+
+
+def _train(found: DataFrame, precision: float):
+    """(trees, threshold) from all labelled candidates; None if they do not show both classes.
 
     Labels: whether a candidate passed the check of its kind; for number groups, whether they have a known national
     format or a word such as "phone" before them; for random-looking strings, whether a word such as "password" stands
     before them. A quarter of the rows is held back to find the lowest score with the precision.
     """
-    draw = F.xxhash64("c.value", "c.before")
-    rows = found.select(draw.alias("draw"), _label().cast("double").alias("label"),
-                        *[f.alias(name) for name, f in _features().items()]).where("label is not null")
-    sample = stored(rows.orderBy("draw").limit(sample_rows), "candidate-sample")
-    if sample.select("label").distinct().count() < 2:
+    rows = stored(_labelled(found), "labelled-candidates")
+    if rows.select("label").distinct().count() < 2:
         return None
-    sample = VectorAssembler(inputCols=list(_features()), outputCol="features").transform(sample)
-    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1).fit(sample.where(F.pmod("draw", F.lit(4)) != 0))
-    held_back = trees.transform(sample.where(F.pmod("draw", F.lit(4)) == 0))
+    rows = VectorAssembler(inputCols=list(_features()), outputCol="features").transform(rows)
+    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1, weightCol="weight").fit(rows.where("not held_back"))
+    held_back = trees.transform(rows.where("held_back"))
     score = F.round(vector_to_array("probability")[1], 2)
     right = wrong = 0
     threshold = 1.0
-    for value, label, n in sorted(held_back.groupBy(score, "label").count().collect(), reverse=True):  # 101 scores
+    for value, label, n in sorted(held_back.groupBy(score, "label").agg(F.sum("weight")).collect(), reverse=True):  # 101 scores
         right, wrong = right + n * label, wrong + n * (1 - label)
         if right >= precision * (right + wrong):
             threshold = value
     return trees, threshold
 
 
-def find_personal_data(docs: DataFrame, keep: list[str], sample_rows: int = 10_000, precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, keep: list[str], precision: float = 0.95) -> DataFrame:
     """``keep`` columns of documents (text) and ``found``: spans (start, order, end, kind), sorted.
 
     Places are code points, the end exclusive. Spans that passed their check are always there. Number groups and
@@ -153,7 +158,7 @@ def find_personal_data(docs: DataFrame, keep: list[str], sample_rows: int = 10_0
     proposed = stored(docs.withColumn("text", F.coalesce("text", F.lit("")))
                       .select(*held, F.xxhash64("text").alias("_key"), candidates().alias("_all")), "candidates")
     each = proposed.select("_key", F.explode("_all").alias("c"))
-    model = _train(each, sample_rows, precision)
+    model = _train(each, precision)
     plain = "array<struct<start:int,order:int,end:int,kind:string>>"
 
     def short(s: Column) -> Column:

@@ -227,6 +227,14 @@ def test_national_numbers_are_selected(spark):
     assert not any(texts[i][start:end].startswith("2021") for i, spans in found.items() for start, end in spans)
 
 
+def test_every_labelled_candidate_counts(spark):
+    # Addresses made up for the test.
+    texts = [" ".join(f"a{i}b{k}@c.example.com" for k in range(60)) for i in range(200)]
+    found = frame(spark, texts).select(F.explode(personal_data.candidates()).alias("c"))
+    rows = personal_data._labelled(found).collect()
+    assert sum(r.weight for r in rows) == 12_000 and len(rows) < 200 and {r.held_back for r in rows} == {True, False}
+
+
 def test_mix_meets_targets(spark):
     texts = [prose(i, 20 + i % 50) for i in range(600)] + [None, ""]
     sources = [("big", "mid", "tiny")[0 if i % 10 < 7 else 1 if i % 10 < 9 else 2] for i in range(600)] + [None, "mid"]
