@@ -11,7 +11,7 @@ from pitchline.sources.odds import first_complete_quote, first_market_quote, fir
 from pitchline.sources.rejects import reject_counts
 from pitchline.sources.schedule import game_details, parse_schedule_feed
 from pitchline.sources.venues import curated_venues
-from pitchline.sources.weather import parse_weather_feed
+from pitchline.sources.weather import parse_weather_feed, weather_readings
 
 D = dt.date(2024, 6, 1)
 
@@ -130,3 +130,21 @@ def test_curated_venues_later_entry_wins(spark):
                                      "Longitude double, FieldInfo string, CompassBearing double, OutdoorOnly string, entry_no int")
     out = {r.StadiumID: r.CompassBearing for r in curated_venues(df).collect()}
     assert out == {1: 12.0, 2: None}
+
+
+def test_each_reply_is_parsed_once_and_readings_carry_only_their_own_values(spark):
+    raw = {feed: landed(spark, feed, []) for feed in ("event_feed", "schedule_feed", "odds_feed", "weather_feed")}
+    tables = [parse_event_feed(raw["event_feed"]), parse_schedule_feed(raw["schedule_feed"]),
+              odds_replies(raw["odds_feed"], fmt="decimal"), weather_readings(raw["weather_feed"])]
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in tables]
+    assert [plan.count("from_json(") for plan in plans] == [1, 1, 1, 1]
+    exploded = next(line for line in plans[3].splitlines() if "Generate posexplode(readings" in line)
+    assert "j#" not in exploded
+
+
+def test_weather_arrays_longer_than_their_hours_add_no_reading(spark):
+    hourly = {"time": ["2024-06-01T12:00", None], "temperature_2m": [70.0, 71.0, 72.0], "weathercode": [3, 4, 5]}
+    raw = landed(spark, "weather_feed", [
+        {"payload_seq": 1, "latitude": 1.0, "longitude": 2.0, "units": "imperial", "body": {"hourly": hourly}},
+        {"payload_seq": 2, "latitude": 1.0, "longitude": 2.0, "units": "imperial", "body": {"hourly": {"temperature_2m": [1.0]}}}])
+    assert [(r.i, r.temperature_2m, r.weathercode, r.wind_speed_10m) for r in weather_readings(raw).collect()] == [(0, 70.0, 3, None)]

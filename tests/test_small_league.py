@@ -235,3 +235,12 @@ def test_rescheduled_events_are_redone_at_the_start_that_held(spark, root, tmp_p
     tables.replace_table(study.build_final_table(spark, moved), f"{moved}/out/final", ["cohort"])
     assert jobs.correct_rescheduled_events(spark, moved, f"{moved}/out") == {"rows": 2, "corrected": 2}
     assert by(tables.read_table(spark, f"{moved}/out/final"), "id")["e3"].Outcome == "Push"
+
+
+def test_stored_quotes_and_weather_serve_several_steps(spark, root):
+    plain, stored = Landed(spark, root), Landed(spark, root, store=True)
+    for parse in (enrichment.imperial_hours, enrichment.quoted_replies):
+        rows = parse(stored).collect()
+        assert rows and set(rows) == set(parse(plain).collect())
+    read = " ".join(enrichment.scheduled_events(stored).inputFiles())
+    assert "schedule_feed" in read and "odds_feed" not in read and "weather_feed" not in read
